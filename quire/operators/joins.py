@@ -37,9 +37,11 @@ def geocode(df: DataFrame, gazetteer: DataFrame, address: str,
     measured size is small, otherwise the join is a sort-merge join.
     """
     keyed = df.withColumn("_geo_key", match_key(address))
-    places = gazetteer.select(match_key("location").alias("_geo_key"),
-                              F.col("lon").alias(lon), F.col("lat").alias(lat))
-    places = places.groupBy("_geo_key").agg(F.first(lon).alias(lon), F.first(lat).alias(lat))
+    places = gazetteer.select(match_key("location").alias("_geo_key"), "location",
+                              F.struct(F.col("lon").alias(lon), F.col("lat").alias(lat)).alias("_xy"))
+    # One row per key; should two locations normalise alike, the first by text wins.
+    places = places.groupBy("_geo_key").agg(F.min_by("_xy", "location").alias("_xy"))
+    places = places.select("_geo_key", F.col("_xy")[lon].alias(lon), F.col("_xy")[lat].alias(lat))
     wanted = keyed.select("_geo_key").where(F.col("_geo_key").isNotNull()).distinct()
     resolved = wanted.join(places, "_geo_key", "inner")
     return keyed.join(resolved, "_geo_key", "left").drop("_geo_key")

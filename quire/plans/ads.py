@@ -156,3 +156,11 @@ def career_spans(spark: SparkSession, root: str) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.countDistinct("place_key").alias("n_towns"))
+
+
+def csv_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the clean current ads as a CSV folder (header, NA for nulls); return the rows unchanged."""
+    from quire.sources.csv import write_csv
+
+    clean = current_ads(spark, root, [f.name for f in schemas.ADS.fields])
+    return write_csv(clean, output or run_folder(spark, "csv_export"))
