@@ -149,10 +149,12 @@ def simplify_layer(layer: DataFrame, keep: float, key: str = "TOWN") -> DataFram
         "pos", F.col("v.x").alias("x"), F.col("v.y").alias("y"),
         F.coalesce("is_junction", F.lit(False)).alias("is_junction")))).alias("verts"))
 
-    arcs = per_ring.mapInPandas(_ring_arcs, _ARC_SCHEMA)
-    distinct_arcs = arcs.select("coords").distinct()
-    areas = distinct_arcs.mapInPandas(_arc_areas, _AREA_SCHEMA)
-    areas = areas.checkpoint(eager=True)
+    # The Python steps are CPU-bound on little data: spread them over all
+    # task slots instead of the one partition adaptive execution would pick.
+    slots = layer.sparkSession.sparkContext.defaultParallelism
+    arcs = per_ring.repartition(slots).mapInPandas(_ring_arcs, _ARC_SCHEMA).checkpoint(eager=True)
+    distinct_arcs = arcs.select("coords").distinct().repartition(slots)
+    areas = distinct_arcs.mapInPandas(_arc_areas, _AREA_SCHEMA).checkpoint(eager=True)
 
     interior = areas.select(F.explode(F.slice("areas", 2, F.greatest(F.size("areas") - 2, F.lit(0))))
                             .alias("area"))

@@ -164,3 +164,14 @@ def csv_export(spark: SparkSession, root: str, output: str | None = None) -> Dat
 
     clean = current_ads(spark, root, [f.name for f in schemas.ADS.fields])
     return write_csv(clean, output or run_folder(spark, "csv_export"))
+
+
+def title_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw trade spelling of the current ads with its canonical trade and row count.
+
+    Curators use it to see which spellings the variant table does not yet collapse.
+    """
+    ads = current_ads(spark, root, ["job_title"])
+    items = explode_items(ads, "job_title").where(F.col("job_title").isNotNull())
+    counts = items.groupBy(F.col("job_title").alias("raw_title")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("raw_title", canonical_title("raw_title").alias("job_title"), "n")

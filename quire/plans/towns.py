@@ -161,3 +161,12 @@ def towns_wkt_export(spark: SparkSession, root: str) -> DataFrame:
     towns = read_table(spark, root, "towns")
     return towns.select("TOWN", "crs", geometry_to_wkt("geometry").alias("wkt"))
 
+
+
+def town_decade_counts(spark: SparkSession, root: str) -> DataFrame:
+    """In-state current ads per town key and decade, for small-multiple maps over time."""
+    ads = _in_state(current_ads(spark, root, ["city", "state", "year"])).where(F.col("year").isNotNull())
+    decade = (F.col("year") - F.col("year") % 10).cast("int")
+    per_spelling = ads.groupBy("city", decade.alias("decade")).agg(F.count(F.lit(1)).alias("n"))
+    keyed = with_place_key(per_spelling, read_table(spark, root, "town_aliases"))
+    return keyed.groupBy(F.col("place_key").alias("city"), "decade").agg(F.sum("n").cast("long").alias("n"))

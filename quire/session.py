@@ -70,3 +70,21 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                executor_cores: int = 4, executors: int = 1000) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's working set fits executor memory; adaptive execution starts from
+    that many shuffle partitions and merges small ones at runtime.
+    """
+    partitions = max(executor_cores * executors, input_bytes // partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

@@ -47,7 +47,8 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType = sche
                 .option("columnNameOfCorruptRecord", _CORRUPT)
                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                 .schema(with_raw).csv(path))
-    raw = raw.cache()
     good = raw.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
-    quarantine = raw.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("raw_line"))
+    # Reading the corrupt-record column alone is refused by the reader, so the
+    # quarantine keeps the (usually null) record_id beside the raw line.
+    quarantine = raw.where(F.col(_CORRUPT).isNotNull()).select("record_id", F.col(_CORRUPT).alias("raw_line"))
     return clean_columns(good, schemas.text_columns(schema)), quarantine

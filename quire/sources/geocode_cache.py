@@ -26,6 +26,8 @@ from quire.sources.tables import read_table
 ship_with_tasks(__name__)
 
 Resolver = Callable[[pd.Series], pd.DataFrame]
+# Town entries the default resolver carries to every task (a state has a few hundred).
+MAX_TOWN_ENTRIES = 50_000
 _CACHE_COLUMNS = ["address_key", "n_rows", "lon", "lat", "resolved"]
 
 
@@ -79,7 +81,10 @@ def town_centre_resolver(gazetteer: DataFrame) -> Resolver:
     the street entries, so they travel with the function.
     """
     towns = gazetteer_by_key(gazetteer).where(F.size(F.split("address_key", ",")) == 2)
-    centres = {r["address_key"]: (r["lon"], r["lat"]) for r in towns.collect()}
+    found = towns.limit(MAX_TOWN_ENTRIES + 1).collect()
+    if len(found) > MAX_TOWN_ENTRIES:
+        raise ValueError(f"more than {MAX_TOWN_ENTRIES} town entries; pass a resolver that joins instead")
+    centres = {r["address_key"]: (r["lon"], r["lat"]) for r in found}
 
     def resolve(keys: pd.Series) -> pd.DataFrame:
         lon, lat = [], []
