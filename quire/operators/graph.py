@@ -10,34 +10,49 @@ round at most. Rounds stop when no label changes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
-def connected_components(edges: DataFrame, initial: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, initial: DataFrame, max_rounds: int = 100,
+                         label_node=None) -> DataFrame:
     """Smallest reachable label per node.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected; both directions
     are added). ``initial`` has ``node`` and ``label`` (null for nodes that
     carry no label of their own). Returns ``node`` and ``label``.
+
+    When labels name nodes (``label_node`` maps a label column to its node
+    id), each round also jumps: a node takes its label's own label, which
+    shortens chains geometrically instead of one hop per round.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     nodes = both.select(F.col("src").alias("node")).distinct()
     labels = nodes.join(initial, "node", "left").select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_number in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").where(F.col("label").isNotNull())
         offered = offered.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offered"))
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", "offered").alias("label"),
             (F.col("offered").isNotNull()
              & (F.col("label").isNull() | (F.col("offered") < F.col("label")))).alias("_changed"))
+        if label_node is not None:
+            target = updated.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
+            jumped = updated.join(target, label_node(F.col("label")) == F.col("_target"), "left")
+            updated = jumped.select("node", F.least("label", "_jump").alias("label"),
+                                    (F.col("_changed") | (F.col("_jump") < F.col("label"))).alias("_changed"))
         updated = updated.checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("node", "label")
         if changed == 0:
             break
+    log.info("connected components settled after %d rounds", round_number)
     return labels

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.noise import symmetric_noise
+from quire.session import checkpoint_root
 
 DEFAULT_SEED = 20240101
 
@@ -50,7 +51,13 @@ def gap_amounts(df: DataFrame, columns: Sequence[str], factor: float = 0.005) ->
 
 def jitter_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str], seed: int = DEFAULT_SEED,
                    factor: float = 0.005, amount_suffix: str | None = None) -> DataFrame:
-    """Move each non-null value of ``columns`` by noise within plus or minus its column amount."""
+    """Move each non-null value of ``columns`` by noise within plus or minus its column amount.
+
+    The amounts need a pass over the data before the noise is added, so the
+    input is checkpointed to the shared folder and both passes read it.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     amounts = gap_amounts(df, columns, factor)
     out = {}
     for c in columns:

@@ -33,7 +33,7 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     edges = identity_edges(current_ads(spark, root, ["name", "name_id"]), clean_people(spark, root))
     keys = edges.select(F.col("src").alias("node")).distinct()
     initial = keys.select("node", F.substring("node", 3, 1 << 30).alias("label"))
-    labels = connected_components(edges, initial)
+    labels = connected_components(edges, initial, label_node=lambda label: F.concat(F.lit(_KEY + ":"), label))
     key_labels = labels.where(F.col("node").startswith(_KEY + ":")).select(
         F.substring("node", 3, 1 << 30).alias("name_id"), F.col("label").alias("cluster_id"))
     sizes = key_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -145,13 +145,18 @@ def drawable(df: DataFrame) -> DataFrame:
     return df.where(finite("lon") & finite("lat"))
 
 
+def ad_point_rows(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows of the ad point table, without writing it."""
+    return ad_points_of(geocoded_ads(spark, root), seed)
+
+
 def valid_points(spark: SparkSession, root: str) -> DataFrame:
-    return drawable(ad_points(spark, root)).select("record_id", "lon", "lat")
+    return drawable(ad_point_rows(spark, root)).select("record_id", "lon", "lat")
 
 
 def make_points(spark: SparkSession, root: str) -> DataFrame:
     """Ad coordinates as a point geometry column tagged with its coordinate system."""
-    points = ad_points(spark, root)
+    points = ad_point_rows(spark, root)
     geometry = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(),
                       F.struct(F.col("lon").alias("x"), F.col("lat").alias("y")))
     return points.select("record_id", geometry.alias("geometry"), F.lit(POINT_CRS).alias("crs"))
@@ -190,7 +195,7 @@ def _marker_style(fill: F.Column, opacity: float) -> list[F.Column]:
 
 
 def ad_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(ad_points(spark, root))
+    points = drawable(ad_point_rows(spark, root))
     return points.select("record_id", "lon", "lat", *_marker_style(marker_colour("job_title"), 0.5),
                          F.col("ma_popup").alias("popup"))
 

@@ -7,8 +7,8 @@
   ``transcribed_at`` wins, so a late, older version never replaces a newer one.
 * :func:`town_counts_stream` and :func:`title_counts_stream` keep counts that
   withdraw superseded versions. A stateful operator holds, per record, the
-  time and contribution of its current version (the state store is
-  checkpointed with the query). A newer version emits -1 for the old
+  time and contribution of its current version (records are hashed into
+  state buckets; the state store is checkpointed with the query). A newer version emits -1 for the old
   contribution and +1 for the new one; each batch folds its deltas by value
   into a batch-id folder. Counts are the sums of the deltas.
 """
@@ -38,7 +38,9 @@ ship_with_tasks(__name__)
 
 STATE = "MA"
 _DELTA_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("delta", T.LongType())])
-_STATE_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("values", T.StringType())])
+# State per bucket: JSON of record id -> [time of current version, its values].
+_STATE_SCHEMA = T.StructType([T.StructField("records", T.StringType())])
+STATE_BUCKETS = 64
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -90,31 +92,48 @@ def ads_stream_ingest(spark: SparkSession, root: str, state_dir: str | None = No
 
 
 def _withdraw_superseded(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per record: on a newer version, emit -1 for the old values and +1 for the new ones."""
-    newest_ts, newest_values = None, None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["transcribed_at"].idxmax()]
-        if newest_ts is None or row["transcribed_at"] > newest_ts:
-            newest_ts, newest_values = row["transcribed_at"], row["values"]
-    if newest_ts is None:
-        return
-    old_ts, old_values = (state.get if state.exists else (None, None))
-    if old_ts is not None and pd.Timestamp(old_ts) >= pd.Timestamp(newest_ts):
-        return
-    out = [(v, -1) for v in (json.loads(old_values) if old_values else [])]
-    out += [(v, 1) for v in json.loads(newest_values)]
-    state.update((pd.Timestamp(newest_ts).to_pydatetime(), newest_values))
-    if out:
-        yield pd.DataFrame(out, columns=["value", "delta"])
+    """Per bucket of records: a newer version emits -1 for old values and +1 for new ones.
 
-
-def maintain_counts(spark: SparkSession, contributions: DataFrame, state_dir: str) -> DataFrame:
-    """Run a stream of (record_id, transcribed_at, values array) into counts per value."""
+    The state of a bucket maps each of its records to the time and values of
+    its current version, so one call handles all the bucket's rows of a batch.
+    """
+    rows = [pdf for pdf in batches if len(pdf)]
+    if not rows:
+        return
+    batch = pd.concat(rows, ignore_index=True)
+    newest = batch.loc[batch.groupby("record_id")["transcribed_at"].idxmax()]
+    current = json.loads(state.get[0]) if state.exists else {}
+    out_values, out_deltas = [], []
+    for record_id, ts, values in zip(newest["record_id"], newest["transcribed_at"], newest["values"]):
+        stamp = pd.Timestamp(ts).isoformat()
+        key_id = str(int(record_id))
+        old = current.get(key_id)
+        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(stamp):
+            continue
+        if old is not None:
+            for v in json.loads(old[1]):
+                out_values.append(v)
+                out_deltas.append(-1)
+        for v in json.loads(values):
+            out_values.append(v)
+            out_deltas.append(1)
+        current[key_id] = [stamp, values]
+    state.update((json.dumps(current),))
+    if out_values:
+        yield pd.DataFrame({"value": out_values, "delta": out_deltas})
+
+
+def maintain_counts(spark: SparkSession, contributions: DataFrame, state_dir: str,
+                    buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Run a stream of (record_id, transcribed_at, values array) into counts per value.
+
+    Records are hashed into ``buckets`` state groups; raise it with the
+    number of records so each group's state stays small.
+    """
     deltas_dir = f"{state_dir}/deltas"
-    encoded = contributions.select("record_id", "transcribed_at", F.to_json("values").alias("values"))
-    deltas = encoded.groupBy("record_id").applyInPandasWithState(
+    encoded = contributions.select(F.pmod(F.xxhash64("record_id"), F.lit(buckets)).alias("bucket"),
+                                   "record_id", "transcribed_at", F.to_json("values").alias("values"))
+    deltas = encoded.groupBy("bucket").applyInPandasWithState(
         _withdraw_superseded, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def fold(batch: DataFrame, batch_id: int) -> None:

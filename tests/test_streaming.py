@@ -43,3 +43,16 @@ def test_counts_withdraw_superseded(spark, scratch):
     counts = maintain_counts(spark, title_contributions(stream), f"{scratch}/state")
     got = {r.value: r.n for r in counts.collect()}
     assert got == {"Tailoress": 1, "Dressmaker": 1, "Tailor": 1, None: 1}
+
+
+def test_stream_counts_equal_batch_counts(spark, scratch):
+    from quire.plans.ads import title_frequency
+    from quire.plans.towns import counts_per_key
+    from quire.streaming.ingest import title_counts_stream, town_counts_stream
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    titles = {r.job_title: r.n for r in title_counts_stream(spark, root, f"{scratch}/titles").collect()}
+    assert titles == {r.job_title: r.n for r in title_frequency(spark, root).collect()}
+    towns = {r.city: r.number for r in town_counts_stream(spark, root, f"{scratch}/towns").collect()}
+    assert towns == {r.place_key: r.number for r in counts_per_key(spark, root).collect()}
