@@ -51,3 +51,15 @@ def in_list(c: Column | str, values: Sequence[str] | None) -> Column:
     if not values:
         return F.lit(False)
     return col.isin(*values)
+
+
+def matches_in_turn(c: Column | str, values: Sequence[str], ordinal: Column | str) -> Column:
+    """Compare row ``ordinal`` (zero-based) with ``values[ordinal % len(values)]``.
+
+    This is positional comparison against a recycled list, kept for
+    reproducing analyses written that way; :func:`in_list` is membership.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    position = F.col(ordinal) if isinstance(ordinal, str) else ordinal
+    listed = F.array(*[F.lit(v) for v in values])
+    return col == F.element_at(listed, (position % len(values) + 1).cast("int"))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.categories import marker_colour
-from quire.functions.text import join_with_spaces, match_key, paste_na
+from quire.functions.text import clean_columns, join_with_spaces, match_key, paste_na
 from quire.operators.jitter import DEFAULT_SEED, jitter_columns, jitter_extent
 from quire.operators.joins import geocode
 from quire.operators.places import resolve_alias
 from quire.operators.records import in_list
 from quire.operators.stats import finite
 from quire.plans.ads import current_ads
-from quire.plans.people import address_line, clean_directory, clean_people, images_of
+from quire.plans.people import address_line, clean_people, images_of
 from quire.session import run_folder
 from quire.sources.store import publish_and_read
 from quire.sources.tables import read_table
@@ -55,7 +55,11 @@ def merged_directory_of(ads: DataFrame, directory: DataFrame, city: str = DIRECT
 def merged_directory(spark: SparkSession, root: str, city: str = DIRECTORY_CITY,
                      title: str = DIRECTORY_TITLE) -> DataFrame:
     ads = current_ads(spark, root, ["name", "job_title", "address", "city", "state", "year", "source_name"])
-    return merged_directory_of(ads, clean_directory(spark, root), city, title)
+    # A cleaned city equal to ``city`` means the raw cell contains it; that
+    # test reaches the Parquet scan. (Ads are filtered after choosing each
+    # record's current version, which decides its city.)
+    listings = read_table(spark, root, "directory_listings").where(F.col("city").contains(city))
+    return merged_directory_of(ads, clean_columns(listings), city, title)
 
 
 def directory_ad_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -76,14 +80,23 @@ def _popup(parts) -> F.Column:
     return join_with_spaces(parts, escape=True)
 
 
-def geocoded_ads(spark: SparkSession, root: str, exclude_cities: Sequence[str] = ()) -> DataFrame:
-    """In-state current ads with their town coordinates, before jitter."""
-    ads = current_ads(spark, root, ["name", "city", "state", "location_type", "job_title",
-                                    "source_name", "year", "ad_id"])
+AD_POINT_COLUMNS = ["name", "city", "state", "location_type", "job_title", "source_name", "year", "ad_id"]
+
+
+def geocoded_ads_of(ads: DataFrame, aliases: DataFrame, gazetteer: DataFrame,
+                    exclude_cities: Sequence[str] = ()) -> DataFrame:
+    """In-state ads with their town coordinates, before jitter."""
+    ads = ads.select("record_id", *AD_POINT_COLUMNS)
     ads = ads.where((F.col("state") == STATE) & F.col("city").isNotNull() & ~in_list("city", exclude_cities))
-    ads = resolve_alias(ads, read_table(spark, root, "town_aliases"), "city", "city")
+    ads = resolve_alias(ads, aliases, "city", "city")
     ads = ads.withColumn("city_state", F.concat_ws(", ", "city", "state"))
-    return geocode(ads, read_table(spark, root, "gazetteer"), "city_state")
+    return geocode(ads, gazetteer, "city_state")
+
+
+def geocoded_ads(spark: SparkSession, root: str, exclude_cities: Sequence[str] = ()) -> DataFrame:
+    """In-state current ads with their town coordinates, before jitter."""
+    return geocoded_ads_of(current_ads(spark, root, AD_POINT_COLUMNS), read_table(spark, root, "town_aliases"),
+                           read_table(spark, root, "gazetteer"), exclude_cities)
 
 
 def ad_points_of(geocoded: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -101,42 +114,56 @@ def ad_points(spark: SparkSession, root: str, exclude_cities: Sequence[str] = ()
     return publish_and_read(points, output or run_folder(spark, "ad_points"))
 
 
-def directory_points(spark: SparkSession, root: str, exclude_names: Sequence[str] = (),
-                     seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
-    """Write the city point table: the merged list geocoded by street, jittered, with popups."""
-    merged = merged_directory(spark, root).where(~in_list("name", exclude_names))
-    geocoded = geocode(merged, read_table(spark, root, "gazetteer"), "street_address")
+def directory_points_of(merged: DataFrame, gazetteer: DataFrame, exclude_names: Sequence[str] = (),
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """The merged address list geocoded by street, jittered, with popups."""
+    merged = merged.where(~in_list("name", exclude_names))
+    geocoded = geocode(merged, gazetteer, "street_address")
     jittered = jitter_columns(geocoded, ["lon", "lat"], ["origin", "row_key"], seed)
     popup = _popup(["<b>", F.col("name"), "</b>", "<br>", F.col("year"), "<br>", F.col("job_title"),
                     "<br>", F.col("street_address"), "<br>", F.col("source_name")])
-    points = jittered.select("origin", "row_key", "name", "job_title", "street_address", "year",
-                             "source_name", "lon", "lat", popup.alias("popup"))
+    return jittered.select("origin", "row_key", "name", "job_title", "street_address", "year",
+                           "source_name", "lon", "lat", popup.alias("popup"))
+
+
+def directory_points(spark: SparkSession, root: str, exclude_names: Sequence[str] = (),
+                     seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+    """Write the city point table: the merged list geocoded by street, jittered, with popups."""
+    points = directory_points_of(merged_directory(spark, root), read_table(spark, root, "gazetteer"),
+                                 exclude_names, seed)
     return publish_and_read(points, output or run_folder(spark, "directory_points"))
 
 
-def people_to_place(spark: SparkSession, root: str) -> DataFrame:
+def people_to_place_of(people: DataFrame, links: DataFrame) -> DataFrame:
     """People with an ad image and a state, with their best address line."""
-    people = clean_people(spark, root)
-    images = images_of(people, read_table(spark, root, "ad_links")).where(F.col("ad_image").isNotNull())
+    images = images_of(people, links).where(F.col("ad_image").isNotNull())
     joined = images.select("person_id", "ad_image").join(people, "person_id")
     joined = joined.where(F.col("state").isNotNull())
     return joined.withColumn("street_address", address_line("address", "city", "state"))
 
 
-def person_points(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
-                  output: str | None = None) -> DataFrame:
-    """Write the genealogy point table: people geocoded by best address, with biographical popups."""
-    people = people_to_place(spark, root)
-    geocoded = geocode(people, read_table(spark, root, "gazetteer"), "street_address")
+def people_to_place(spark: SparkSession, root: str) -> DataFrame:
+    return people_to_place_of(clean_people(spark, root), read_table(spark, root, "ad_links"))
+
+
+def person_points_of(people: DataFrame, gazetteer: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """People to place, geocoded by best address, jittered, with biographical popups."""
+    geocoded = geocode(people, gazetteer, "street_address")
     jittered = jitter_columns(geocoded, ["lon", "lat"], ["person_id", "ad_image"], seed)
     popup = _popup(["<b>", F.col("name"), "</b>", "<br> Birth Date: ", F.col("birth_date"),
                     "<br> Parents: ", F.col("father"), " and ", F.col("mother"), "<br> Spouse: ",
                     F.col("spouse"), "<br> Marriage Date: ", F.col("marriage_date"), "<br> Address: ",
                     F.col("street_address"), "<br> Death Date: ", F.col("death_date"), "<br><img src=",
                     F.col("ad_image"), " width = '200'>"])
-    points = jittered.select("person_id", "name", "birth_date", "father", "mother", "street_address",
-                             "spouse", "marriage_date", "ad_date", "death_date", "ad_image", "ad_id",
-                             popup.alias("genealogy_popup"), "lon", "lat")
+    return jittered.select("person_id", "name", "birth_date", "father", "mother", "street_address",
+                           "spouse", "marriage_date", "ad_date", "death_date", "ad_image", "ad_id",
+                           popup.alias("genealogy_popup"), "lon", "lat")
+
+
+def person_points(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                  output: str | None = None) -> DataFrame:
+    """Write the genealogy point table: people geocoded by best address, with biographical popups."""
+    points = person_points_of(people_to_place(spark, root), read_table(spark, root, "gazetteer"), seed)
     return publish_and_read(points, output or run_folder(spark, "person_points"))
 
 
@@ -201,13 +228,13 @@ def ad_markers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def directory_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(directory_points(spark, root))
+    points = drawable(directory_points_of(merged_directory(spark, root), read_table(spark, root, "gazetteer")))
     return points.select("origin", "row_key", "lon", "lat", *_marker_style(marker_colour("job_title"), 0.5),
                          "popup")
 
 
 def person_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(person_points(spark, root))
+    points = drawable(person_points_of(people_to_place(spark, root), read_table(spark, root, "gazetteer")))
     return points.select("person_id", "ad_image", "lon", "lat", *_marker_style(F.lit(PERSON_FILL), 0.75),
                          F.col("genealogy_popup").alias("popup"))
 

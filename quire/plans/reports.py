@@ -18,8 +18,11 @@ YEAR_RANGE = (1810.0, 1850.0)
 APPROX_ACCURACY = 10_000
 
 def _measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures_of(clean_people(spark, root))
+
+
+def measures_of(people: DataFrame) -> DataFrame:
     """Long table (measure, value) of the three age measures, each row counting once."""
-    people = clean_people(spark, root)
     ages = ages_of(people.select("name", "birth_date", "ad_date"))
     marriages = first_marriages_of(people)
     parts = [ages.select(F.lit("age_ad").alias("measure"), F.col("age_ad").alias("value"))]
@@ -46,10 +49,14 @@ def _summary_row(spark: SparkSession, per_measure: DataFrame) -> DataFrame:
 
 def age_summary(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and mean of age at ad, age at marriage and ad-to-marriage years."""
-    values = _measures(spark, root)
+    return age_summary_of(clean_people(spark, root))
+
+
+def age_summary_of(people: DataFrame) -> DataFrame:
+    values = measures_of(people)
     medians = quantiles(values, "value", [0.5], ["median"], ["measure"])
     means = values.groupBy("measure").agg(F.avg("value").alias("mean"))
-    return _summary_row(spark, medians.join(means, "measure"))
+    return _summary_row(people.sparkSession, medians.join(means, "measure"))
 
 
 def approx_age_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from quire.functions.categories import town_fill
 from quire.plans import ads, people, points, reports, towns
+from quire.operators.simplify import simplify_layer
 from quire.session import checkpoint_root
-from quire.sources.store import publish, read_published
+from quire.sources.store import publish, publish_and_read, read_published
+from quire.sources.tables import read_table
 
 
 def _output_root(spark: SparkSession, job: str, output_root: str | None) -> str:
@@ -28,22 +30,33 @@ def _counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
 def cleaning_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Load and clean all inputs, apply identity patches, and write the five map-ready outputs.
 
-    Returns one row per written output with its row count. Reruns publish
-    fresh versions of every table under ``output_root``.
+    Every input is loaded and cleaned once; the outputs are derived from the
+    published clean tables, not from the raw rows again. Returns one row per
+    written output with its row count. Reruns publish fresh versions of
+    every table under ``output_root``.
     """
     out = _output_root(spark, "cleaning_run", output_root)
-    ads.ads_load(spark, root, f"{out}/clean_ads")
-    people.people_load(spark, root, f"{out}/clean_people")
-    people.directory_load(spark, root, f"{out}/clean_directory")
-    towns.towns_load(spark, root, f"{out}/towns")
+    clean_ads = ads.ads_load(spark, root, f"{out}/clean_ads")
+    clean_people = people.people_load(spark, root, f"{out}/clean_people")
+    clean_directory = people.directory_load(spark, root, f"{out}/clean_directory")
+    valid_towns = towns.towns_load(spark, root, f"{out}/towns")
     ads.identity_patch_merge(spark, root, f"{out}/patched_ads")
-    towns.ads_per_town(spark, root, f"{out}/ads_per_town")
-    towns.top_title_per_town(spark, root, f"{out}/top_title_per_town")
-    points.directory_points(spark, root, output=f"{out}/directory_points")
-    points.ad_points(spark, root, output=f"{out}/ad_points")
-    points.person_points(spark, root, output=f"{out}/person_points")
+    aliases = read_table(spark, root, "town_aliases")
+    gazetteer = read_table(spark, root, "gazetteer")
+
+    publish(towns.ads_per_town_of(clean_ads, aliases, valid_towns), f"{out}/ads_per_town")
+    simplified = publish_and_read(simplify_layer(valid_towns.select("TOWN", "geometry", "crs"), towns.KEEP_SHARE),
+                                  f"{out}/simplified_towns")
+    counts = towns.title_counts_of(ads.titles_of(clean_ads), aliases)
+    title_layer = towns.towns_with_top_title(counts, simplified.select("TOWN", "geometry"))
+    publish(title_layer.select("city", "job_title", "n", "geometry"), f"{out}/top_title_per_town")
+    merged = points.merged_directory_of(clean_ads, clean_directory)
+    publish(points.directory_points_of(merged, gazetteer), f"{out}/directory_points")
+    publish(points.ad_points_of(points.geocoded_ads_of(clean_ads, aliases, gazetteer)), f"{out}/ad_points")
+    placed = points.people_to_place_of(clean_people, read_table(spark, root, "ad_links"))
+    publish(points.person_points_of(placed, gazetteer), f"{out}/person_points")
     # The age tables are derived for the report but not written.
-    reports.age_summary(spark, root).collect()
+    reports.age_summary_of(clean_people).collect()
     return _counts(spark, out, ["ads_per_town", "top_title_per_town", "directory_points",
                                 "ad_points", "person_points"])
 

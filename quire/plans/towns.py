@@ -43,11 +43,17 @@ def place_keys(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("city", "place_key", F.col("_town").isNotNull().alias("matched"), "n")
 
 
-def counts_per_key(spark: SparkSession, root: str) -> DataFrame:
-    keyed = with_place_key(counts_per_spelling(spark, root), read_table(spark, root, "town_aliases"))
+def counts_per_key_of(ads: DataFrame, aliases: DataFrame) -> DataFrame:
+    """In-state ads per town key, counted per spelling first so the alias lookup sees few rows."""
+    per_spelling = _in_state(ads).groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    keyed = with_place_key(per_spelling, aliases)
     return keyed.groupBy("place_key").agg(F.sum("n").alias("number"))
 
 
+def counts_per_key(spark: SparkSession, root: str) -> DataFrame:
+    return counts_per_key_of(current_ads(spark, root, ["city", "state"]), read_table(spark, root, "town_aliases"))
+
+
 def town_counts_of(spark: SparkSession, root: str) -> DataFrame:
     """Every town with its ad count (null when none), without geometry."""
     towns = read_table(spark, root, "towns").select("TOWN")
@@ -56,12 +62,18 @@ def town_counts_of(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(F.col("TOWN").alias("city"), F.col("number").cast("long").alias("number"))
 
 
+def ads_per_town_of(ads: DataFrame, aliases: DataFrame, towns: DataFrame) -> DataFrame:
+    """Every town, its in-state ad count or null, and its boundary."""
+    counts = counts_per_key_of(ads, aliases)
+    towns = towns.select("TOWN", "geometry")
+    joined = towns.join(counts, towns["TOWN"] == counts["place_key"], "left")
+    return joined.select(F.col("TOWN").alias("city"), F.col("number").cast("long").alias("number"), "geometry")
+
+
 def ads_per_town(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the town count layer: every town, its ad count or null, its boundary."""
-    towns = read_table(spark, root, "towns").select("TOWN", "geometry")
-    counts = counts_per_key(spark, root)
-    joined = towns.join(counts, towns["TOWN"] == counts["place_key"], "left")
-    layer = joined.select(F.col("TOWN").alias("city"), F.col("number").cast("long").alias("number"), "geometry")
+    layer = ads_per_town_of(current_ads(spark, root, ["city", "state"]), read_table(spark, root, "town_aliases"),
+                            read_table(spark, root, "towns"))
     return publish_and_read(layer, output or run_folder(spark, "ads_per_town"))
 
 
@@ -76,34 +88,42 @@ def town_count_scale(spark: SparkSession, root: str) -> DataFrame:
                          F.when(F.col("number").isNotNull(), position).alias("position"))
 
 
-def title_counts_by_town(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical trade rows per in-state town key and trade."""
-    titles = _in_state(titles_long(spark, root)).where(F.col("job_title").isNotNull())
+def title_counts_of(titles: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical trade rows per in-state town key and trade, from title rows."""
+    titles = _in_state(titles).where(F.col("job_title").isNotNull())
     per_spelling = titles.groupBy("city", "job_title").agg(F.count(F.lit(1)).alias("n"))
-    keyed = with_place_key(per_spelling, read_table(spark, root, "town_aliases"))
+    keyed = with_place_key(per_spelling, aliases)
     return (keyed.groupBy(F.col("place_key").alias("city"), "job_title")
                  .agg(F.sum("n").cast("long").alias("n")))
 
 
-def title_rank_by_town(spark: SparkSession, root: str) -> DataFrame:
-    """Rank of each trade within its town key: count descending, then title by code point."""
-    counts = title_counts_by_town(spark, root)
+def title_counts_by_town(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical trade rows per in-state town key and trade."""
+    return title_counts_of(titles_long(spark, root), read_table(spark, root, "town_aliases"))
+
+
+def ranked_titles(counts: DataFrame) -> DataFrame:
+    """Rank within each town key: count descending, then title by code point."""
     order = Window.partitionBy("city").orderBy(F.desc("n"), F.asc("job_title"))
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def top_titles(spark: SparkSession, root: str) -> DataFrame:
-    """The single most frequent trade per town key (ties to the first by code point)."""
-    ranked = title_rank_by_town(spark, root)
-    return ranked.where(F.col("rank") == 1).select("city", "job_title", "n")
+def title_rank_by_town(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each trade within its town key: count descending, then title by code point."""
+    return ranked_titles(title_counts_by_town(spark, root))
 
 
-def _towns_with_top_title(spark: SparkSession, root: str, towns: DataFrame) -> DataFrame:
-    top = top_titles(spark, root).withColumnRenamed("city", "_key")
+def towns_with_top_title(counts: DataFrame, towns: DataFrame) -> DataFrame:
+    """Each town row with its single most frequent trade and count (null when none)."""
+    top = ranked_titles(counts).where(F.col("rank") == 1).select(F.col("city").alias("_key"), "job_title", "n")
     joined = towns.join(top, towns["TOWN"] == top["_key"], "left")
     return joined.drop("_key").withColumnRenamed("TOWN", "city")
 
 
+def _towns_with_top_title(spark: SparkSession, root: str, towns: DataFrame) -> DataFrame:
+    return towns_with_top_title(title_counts_by_town(spark, root), towns)
+
+
 def simplified_towns(spark: SparkSession, root: str, keep: float = KEEP_SHARE,
                      output: str | None = None) -> DataFrame:
     """Write the town layer simplified to about ``keep`` of its vertices, borders kept shared."""

@@ -97,3 +97,14 @@ def test_null_period(spark):
     df = spark.createDataFrame([(None, dt.date(1800, 1, 1))], "a date, b date")
     assert df.select(calendar_period("a", "b")).first()[0] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_matches_in_turn(spark):
+    from quire.operators.records import in_list, matches_in_turn
+
+    rows = [(i, t) for i, t in enumerate(["A", "B", "A", "C", "B", "B"])]
+    df = spark.createDataFrame(rows, "i long, t string")
+    turn = [r.i for r in df.where(matches_in_turn("t", ["A", "B"], "i")).collect()]
+    member = [r.i for r in df.where(in_list("t", ["A", "B"])).collect()]
+    assert sorted(turn) == [0, 1, 2, 5]
+    assert sorted(member) == [0, 1, 2, 4, 5]
