@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.categories import town_fill
+from quire.functions.categories import MAIN_TRADES, town_fill
 from quire.plans import ads, people, points, reports, towns
 from quire.operators.simplify import simplify_layer
+from quire.operators.stats import kernel_density
 from quire.session import checkpoint_root
 from quire.sources.store import publish, publish_and_read, read_published
 from quire.sources.tables import read_table
@@ -101,20 +102,42 @@ def report_statistics(spark: SparkSession, root: str) -> DataFrame:
     Columns: statistic, category, grid_index, x, value. Frequencies carry a
     category and a count; densities a grid point and a density; the age
     summary one row per summary column; the age comparison the count of
-    married people on each side.
+    married people on each side. The shared inputs (current ads' titles,
+    clean people, ages, first marriages) are derived once and checkpointed
+    to the shared folder, and every statistic reads them.
     """
+    checkpoint_root(spark)
+    current = ads.current_ads(spark, root, ["job_title", "city", "state", "year"]).checkpoint(eager=True)
+    titles = ads.titles_of(current).checkpoint(eager=True)
+    clean = people.clean_people(spark, root).checkpoint(eager=True)
+    ages = people.ages_of(clean.select("name", "birth_date", "ad_date")).checkpoint(eager=True)
+    marriages = people.first_marriages_of(clean).checkpoint(eager=True)
+
+    title_counts = titles.groupBy("job_title").agg(F.count(F.lit(1)).alias("n"))
+    in_state = current.where((F.col("state") == "MA") & F.col("city").isNotNull())
+    city_counts = in_state.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    main = titles.where(F.col("job_title").isin(*MAIN_TRADES) & F.col("year").isNotNull())
+    compared = marriages.select(F.explode(F.array(
+        F.struct(F.lit("age_ad").alias("measure"), F.col("age_ad").alias("value")),
+        F.struct(F.lit("age_marriage").alias("measure"), F.col("age_marriage").alias("value")))).alias("m"))
+    both = marriages.where(F.col("age_ad").isNotNull() & F.col("age_marriage").isNotNull())
+    sides = both.groupBy(F.signum(F.col("age_marriage") - F.col("age_ad")).cast("int").alias("side")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    age, years = reports.AGE_RANGE, reports.YEAR_RANGE
     parts = [
-        _frequency(ads.title_frequency(spark, root), "title_frequency", "job_title", "n"),
-        _frequency(ads.city_frequency(spark, root), "city_frequency", "city", "n"),
-        _density(reports.ad_year_density(spark, root), "ad_year_density", None),
-        _density(reports.age_ad_density(spark, root), "age_ad_density", None),
-        _density(reports.marriage_age_density(spark, root), "marriage_age_density", None),
-        _density(reports.title_year_density(spark, root), "title_year_density", "job_title"),
-        _density(reports.ages_compared_density(spark, root), "ages_compared_density", "measure"),
-        _frequency(reports.which_came_first(spark, root).groupBy("side").agg(F.count(F.lit(1)).alias("n")),
-                   "which_came_first", "side", "n"),
+        _frequency(title_counts, "title_frequency", "job_title", "n"),
+        _frequency(city_counts, "city_frequency", "city", "n"),
+        _density(kernel_density(current.select("year"), "year"), "ad_year_density", None),
+        _density(kernel_density(ages, "age_ad", lower=age[0], upper=age[1]), "age_ad_density", None),
+        _density(kernel_density(marriages, "age_marriage", lower=age[0], upper=age[1]),
+                 "marriage_age_density", None),
+        _density(kernel_density(main.select("job_title", "year"), "year", by=["job_title"],
+                                lower=years[0], upper=years[1]), "title_year_density", "job_title"),
+        _density(kernel_density(compared.select("m.measure", "m.value"), "value", by=["measure"],
+                                lower=age[0], upper=age[1]), "ages_compared_density", "measure"),
+        _frequency(sides, "which_came_first", "side", "n"),
     ]
-    summary = reports.age_summary(spark, root)
+    summary = reports.age_summary_of(clean)
     parts.append(summary.select(F.explode(F.array(*[
         F.struct(F.lit("age_summary").alias("statistic"), F.lit(c).alias("category"),
                  F.lit(None).cast("int").alias("grid_index"), F.lit(None).cast("double").alias("x"),

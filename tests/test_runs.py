@@ -22,3 +22,21 @@ def test_rerun_replaces_outputs(spark, scratch):
     first = {r.output: r.row_count for r in runs.cleaning_run(spark, root, scratch).collect()}
     second = {r.output: r.row_count for r in runs.cleaning_run(spark, root, scratch).collect()}
     assert first == second
+
+
+def test_report_statistics_agree_with_the_single_reports(spark):
+    from quire.plans import ads, reports
+
+    root = data_dir("sf0.001")
+    stats = runs.report_statistics(spark, root)
+    by_name = {}
+    for row in stats.collect():
+        by_name.setdefault(row.statistic, []).append(row)
+    assert {r.category: r.value for r in by_name["title_frequency"]} == \
+        {r.job_title: float(r.n) for r in ads.title_frequency(spark, root).collect()}
+    density = {r.grid_index: r.value for r in by_name["age_ad_density"]}
+    single = {r.grid_index: r.density for r in reports.age_ad_density(spark, root).collect()}
+    assert density.keys() == single.keys()
+    assert all(abs(density[k] - single[k]) < 1e-12 for k in single)
+    summary = reports.age_summary(spark, root).first().asDict()
+    assert {r.category: r.value for r in by_name["age_summary"]} == summary
