@@ -202,7 +202,11 @@ EXTENT_PAD = 0.006
 
 def point_extent(spark: SparkSession, root: str) -> DataFrame:
     """Bounding box of the drawable ad points; a zero-width axis is padded."""
-    points = valid_points(spark, root)
+    return extent_of(valid_points(spark, root))
+
+
+def extent_of(points: DataFrame) -> DataFrame:
+    """Bounding box of (lon, lat) points, padding a zero-width axis; nulls without points."""
     box = points.agg(F.min("lon").alias("x0"), F.max("lon").alias("x1"),
                      F.min("lat").alias("y0"), F.max("lat").alias("y1"))
 
@@ -221,22 +225,31 @@ def _marker_style(fill: F.Column, opacity: float) -> list[F.Column]:
             F.lit(opacity).alias("fill_opacity")]
 
 
+def ad_markers_of(points: DataFrame) -> DataFrame:
+    return drawable(points).select("record_id", "lon", "lat", *_marker_style(marker_colour("job_title"), 0.5),
+                                   F.col("ma_popup").alias("popup"))
+
+
+def directory_markers_of(points: DataFrame) -> DataFrame:
+    return drawable(points).select("origin", "row_key", "lon", "lat",
+                                   *_marker_style(marker_colour("job_title"), 0.5), "popup")
+
+
+def person_markers_of(points: DataFrame) -> DataFrame:
+    return drawable(points).select("person_id", "ad_image", "lon", "lat", *_marker_style(F.lit(PERSON_FILL), 0.75),
+                                   F.col("genealogy_popup").alias("popup"))
+
+
 def ad_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(ad_point_rows(spark, root))
-    return points.select("record_id", "lon", "lat", *_marker_style(marker_colour("job_title"), 0.5),
-                         F.col("ma_popup").alias("popup"))
+    return ad_markers_of(ad_point_rows(spark, root))
 
 
 def directory_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(directory_points_of(merged_directory(spark, root), read_table(spark, root, "gazetteer")))
-    return points.select("origin", "row_key", "lon", "lat", *_marker_style(marker_colour("job_title"), 0.5),
-                         "popup")
+    return directory_markers_of(directory_points_of(merged_directory(spark, root), read_table(spark, root, "gazetteer")))
 
 
 def person_markers(spark: SparkSession, root: str) -> DataFrame:
-    points = drawable(person_points_of(people_to_place(spark, root), read_table(spark, root, "gazetteer")))
-    return points.select("person_id", "ad_image", "lon", "lat", *_marker_style(F.lit(PERSON_FILL), 0.75),
-                         F.col("genealogy_popup").alias("popup"))
+    return person_markers_of(person_points_of(people_to_place(spark, root), read_table(spark, root, "gazetteer")))
 
 
 def jitter_coordinates(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

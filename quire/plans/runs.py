@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.categories import MAIN_TRADES, town_fill
+from quire.functions.text import clean_columns
 from quire.plans import ads, people, points, reports, towns
 from quire.operators.simplify import simplify_layer
 from quire.operators.stats import kernel_density
@@ -65,21 +66,36 @@ def cleaning_run(spark: SparkSession, root: str, output_root: str | None = None)
 def map_layers_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Write every map layer: simplified town layers with fills and scales, and three marker tables.
 
-    Returns one row per layer with its row count.
+    Current ads, clean people and the clean directory are derived once and
+    checkpointed; every layer reads them. Returns one row per layer with its
+    row count.
     """
     out = _output_root(spark, "map_layers_run", output_root)
+    checkpoint_root(spark)
+    current = ads.current_ads(spark, root, sorted({*points.AD_POINT_COLUMNS, "address"})).checkpoint(eager=True)
+    clean_people = people.clean_people(spark, root).checkpoint(eager=True)
+    listings = read_table(spark, root, "directory_listings")
+    clean_directory = clean_columns(listings.where(F.col("city").contains(points.DIRECTORY_CITY)))
+    aliases = read_table(spark, root, "town_aliases")
+    gazetteer = read_table(spark, root, "gazetteer")
+    town_rows = read_table(spark, root, "towns")
+
     simplified = towns.simplified_towns(spark, root, output=f"{out}/simplified_towns")
     geometry = simplified.select("TOWN", "geometry")
-    counts = towns.town_count_scale(spark, root)
-    count_layer = counts.join(geometry, counts["city"] == geometry["TOWN"]).drop("TOWN")
+    per_town = towns.ads_per_town_of(current, aliases, town_rows).select("city", "number")
+    count_layer = towns.count_scale_of(per_town).join(geometry, F.col("city") == F.col("TOWN")).drop("TOWN")
     publish(count_layer, f"{out}/town_count_layer")
-    fills = towns.town_fill_classes(spark, root)
-    title_layer = fills.join(geometry, fills["city"] == geometry["TOWN"]).drop("TOWN")
-    publish(title_layer.withColumn("fill", town_fill("job_title")), f"{out}/town_title_layer")
-    publish(points.ad_markers(spark, root), f"{out}/ad_markers")
-    publish(points.directory_markers(spark, root), f"{out}/directory_markers")
-    publish(points.person_markers(spark, root), f"{out}/person_markers")
-    publish(points.point_extent(spark, root), f"{out}/ad_extent")
+    counts = towns.title_counts_of(ads.titles_of(current), aliases)
+    title_layer = towns.towns_with_top_title(counts, geometry)
+    publish(title_layer.select("city", "job_title", "n", town_fill("job_title").alias("fill"), "geometry"),
+            f"{out}/town_title_layer")
+    ad_rows = points.ad_points_of(points.geocoded_ads_of(current, aliases, gazetteer))
+    publish(points.ad_markers_of(ad_rows), f"{out}/ad_markers")
+    publish(points.extent_of(points.drawable(ad_rows)), f"{out}/ad_extent")
+    merged = points.merged_directory_of(current, clean_directory)
+    publish(points.directory_markers_of(points.directory_points_of(merged, gazetteer)), f"{out}/directory_markers")
+    placed = points.people_to_place_of(clean_people, read_table(spark, root, "ad_links"))
+    publish(points.person_markers_of(points.person_points_of(placed, gazetteer)), f"{out}/person_markers")
     return _counts(spark, out, ["simplified_towns", "town_count_layer", "town_title_layer",
                                 "ad_markers", "directory_markers", "person_markers", "ad_extent"])
 

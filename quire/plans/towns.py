@@ -79,7 +79,11 @@ def ads_per_town(spark: SparkSession, root: str, output: str | None = None) -> D
 
 def town_count_scale(spark: SparkSession, root: str) -> DataFrame:
     """Position of each town's count between the smallest and largest, for a gradient."""
-    counts = town_counts_of(spark, root)
+    return count_scale_of(town_counts_of(spark, root))
+
+
+def count_scale_of(counts: DataFrame) -> DataFrame:
+    """Add ``position`` in [0, 1] to (city, number) rows; null numbers stay null."""
     # One row per town of the state: a fixed, small table.
     whole = Window.partitionBy()
     lo, hi = F.min("number").over(whole), F.max("number").over(whole)

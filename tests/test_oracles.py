@@ -3,10 +3,11 @@
 import pytest
 
 from quire.plans import ads, oracles, people, points, reports, towns
+from quire.sources import geocode_cache
 from tests.compare import differences, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = (ads, people, points, reports, towns)
+MODULES = (ads, people, points, reports, towns, geocode_cache)
 STATEMENTS = oracles.oracle_sql()
 
 
