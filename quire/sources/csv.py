@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions.text import clean_columns
+from quire.session import checkpoint_root
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CORRUPT = "_raw_line"
@@ -47,8 +48,11 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType = sche
                 .option("columnNameOfCorruptRecord", _CORRUPT)
                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                 .schema(with_raw).csv(path))
-    good = raw.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
-    # Reading the corrupt-record column alone is refused by the reader, so the
-    # quarantine keeps the (usually null) record_id beside the raw line.
-    quarantine = raw.where(F.col(_CORRUPT).isNotNull()).select("record_id", F.col(_CORRUPT).alias("raw_line"))
+    # Parsing is the costly step and both outputs need it; the parsed rows are
+    # staged once in the shared checkpoint folder. (The reader also refuses
+    # queries that touch only the corrupt-record column of the raw files.)
+    checkpoint_root(spark)
+    parsed = raw.checkpoint(eager=True)
+    good = parsed.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
+    quarantine = parsed.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("raw_line"))
     return clean_columns(good, schemas.text_columns(schema)), quarantine

@@ -108,3 +108,29 @@ def test_matches_in_turn(spark):
     member = [r.i for r in df.where(in_list("t", ["A", "B"])).collect()]
     assert sorted(turn) == [0, 1, 2, 5]
     assert sorted(member) == [0, 1, 2, 4, 5]
+
+
+def test_csv_round_trip_and_quarantine(spark, scratch):
+    import datetime as dt
+
+    from quire import schemas
+    from quire.sources.csv import read_csv_records, write_csv
+
+    # Invented ads: quotes, commas, a line break, accents, padding and null tokens.
+    ts = dt.datetime(2020, 5, 1, 12, 30, 15, 123456, tzinfo=dt.timezone.utc)
+    rows = [(1, 'Zoë "the elder" Test', "Milliner; dressmaker", "12 Cedar St, rear", " Harborton ", "MA",
+             None, "line one\nline two", "NA", "", "Test Gazette", 1830, None, "Test 1", "Test 1", ts),
+            (2, "Plain", None, None, "Elsewhere", "MA", None, None, None, None, None, None, None, None, None, ts)]
+    df = spark.createDataFrame(rows, schemas.ADS)
+    write_csv(df, f"{scratch}/csv")
+    good, bad = read_csv_records(spark, f"{scratch}/csv")
+    from quire.functions.text import clean_columns
+
+    assert sorted(good.collect()) == sorted(clean_columns(df).collect())
+    assert bad.count() == 0
+    with open(f"{scratch.replace('file:', '')}/broken.csv", "w", encoding="utf-8", newline="") as out:
+        header = ",".join(f.name for f in schemas.ADS.fields)
+        out.write(header + "\r\n" + "x1,a,b,c,d,MA,e,f,g,h,i,1830,j,k,l,2020-05-01T12:30:15.123456Z")
+    good, bad = read_csv_records(spark, f"{scratch.replace('file:', '')}/broken.csv")
+    assert good.count() == 0
+    assert [r.raw_line for r in bad.collect()][0].startswith("x1,a,b")
