@@ -1,11 +1,11 @@
 """Connected components of a large edge list by iterative min-label propagation.
 
-Each round every node takes the smallest label among itself and its
-neighbours: one join of the edges with the labels and one aggregate, both
-balanced under hot nodes (the join splits skewed keys, the aggregate is
-partial per task). Labels are checkpointed to the shared checkpoint folder
-every round, so the lineage stays short and a lost executor recomputes one
-round at most. Rounds stop when no label changes.
+Each round, nodes whose label changed offer it to their neighbours, and every
+node takes the smallest: one join of the edges with the changed labels and one
+aggregate, both balanced under hot nodes (the join splits skewed keys, the
+aggregate is partial per task). Labels are checkpointed to the shared checkpoint
+folder every round, so the lineage stays short and a lost executor recomputes one
+round at most. Rounds go on until no label changes, however many that takes.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from quire.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, initial: DataFrame, max_rounds: int = 100,
-                         label_node=None) -> DataFrame:
+def connected_components(edges: DataFrame, initial: DataFrame, label_node=None) -> DataFrame:
     """Smallest reachable label per node.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected; both directions
@@ -36,23 +35,24 @@ def connected_components(edges: DataFrame, initial: DataFrame, max_rounds: int =
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.join(initial, "node", "left").select("node", "label").checkpoint(eager=True)
-    for round_number in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").where(F.col("label").isNotNull())
-        offered = offered.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offered"))
+    labels = nodes.join(initial, "node", "left").select(
+        "node", "label", F.col("label").isNotNull().alias("_changed")).checkpoint(eager=True)
+    rounds = 0
+    while not labels.where("_changed").isEmpty():
+        rounds += 1
+        sent = labels.where("_changed").select(F.col("node").alias("src"), "label")
+        offered = (both.join(sent, "src").groupBy(F.col("dst").alias("node"))
+                   .agg(F.min("label").alias("_offered")))
         updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", "offered").alias("label"),
-            (F.col("offered").isNotNull()
-             & (F.col("label").isNull() | (F.col("offered") < F.col("label")))).alias("_changed"))
+            "node", F.least("label", "_offered").alias("label"),
+            (F.col("_offered").isNotNull()
+             & (F.col("label").isNull() | (F.col("_offered") < F.col("label")))).alias("_changed"))
         if label_node is not None:
             target = updated.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
             jumped = updated.join(target, label_node(F.col("label")) == F.col("_target"), "left")
             updated = jumped.select("node", F.least("label", "_jump").alias("label"),
-                                    (F.col("_changed") | (F.col("_jump") < F.col("label"))).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    log.info("connected components settled after %d rounds", round_number)
-    return labels
+                                    (F.col("_changed") | F.coalesce(F.col("_jump") < F.col("label"), F.lit(False)))
+                                    .alias("_changed"))
+        labels = updated.checkpoint(eager=True)
+    log.info("connected components settled after %d rounds", rounds)
+    return labels.select("node", "label")
