@@ -96,13 +96,19 @@ def find_anchors(length: int):
                 if len(data) < length:
                     continue
                 text, first, last, anchor, around = anchors(data, ends, length)
-                start = np.concatenate([[0], ends[:-1]])[text]
-                rows = pa.array(row + text)
+                # Surroundings that a text repeats are one row, so a text of one word over and over stays small.
+                order = np.lexsort((first, around, anchor, text))
+                text, first, last, anchor, around = (x[order] for x in (text, first, last, anchor, around))
+                new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+                                                     | (around[1:] != around[:-1])])[:len(text)])
+                starts = pa.array((first - np.concatenate([[0], ends[:-1]])[text]).astype(np.int32))
+                rows = pa.array(row + text[new])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(rows), batch["version"].take(rows), pa.array((first - start).astype(np.int32)),
-                     pa.array((last - start).astype(np.int32)), pa.array(anchor.view(np.int64)),
-                     pa.array(around.view(np.int64))],
-                    ["doc_id", "version", "first", "last", "anchor", "around"])
+                    [batch["doc_id"].take(rows), batch["version"].take(rows),
+                     pa.ListArray.from_arrays(pa.array(np.append(new, len(text)).astype(np.int32)), starts),
+                     pa.array((last - first)[new].astype(np.int32)), pa.array(anchor[new].view(np.int64)),
+                     pa.array(around[new].view(np.int64))],
+                    ["doc_id", "version", "starts", "more", "anchor", "around"])
     return find
 
 
@@ -232,17 +238,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(text), 32).alias("version"), text.alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {kind}, version long, first int, last int"
-    found = keyed.where(F.octet_length("text") >= length).mapInArrow(find_anchors(length), f"{place}, anchor long, around long")
+    found = keyed.where(F.octet_length("text") >= length).mapInArrow(
+        find_anchors(length), f"doc_id {kind}, version long, starts array<int>, more int, anchor long, around long")
 
     anchor = Window.partitionBy("anchor")
     equal = Window.partitionBy("anchor", "around")
     found = (found.repartition("anchor")
-             .withColumn("number", F.row_number().over(equal.orderBy("doc_id", "version", "first")))
-             .withColumn("copies", F.count("*").over(equal))
+             .withColumn("number", F.row_number().over(equal.orderBy("doc_id", "version")))
+             .withColumn("copies", F.sum(F.size("starts")).over(equal))
              .withColumn("surroundings", F.count_if(F.col("number") == 1).over(anchor)))
-    copied = F.when(F.col("copies") > 1, F.struct("first", "last"))
+    copied = F.when(F.col("copies") > 1, F.struct("starts", "more"))
     unclear = F.when((F.col("surroundings") > 1) & (F.col("number") == 1), F.struct(
-        "anchor", "first", "last", (F.col("surroundings") > MOST_SURROUNDINGS).alias("split")))
+        "anchor", F.col("starts")[0].alias("first"), (F.col("starts")[0] + F.col("more")).alias("last"),
+        (F.col("surroundings") > MOST_SURROUNDINGS).alias("split")))
     places = (found.where((F.col("copies") > 1) | (F.col("surroundings") > 1)).groupBy("doc_id", "version")
               .agg(F.collect_list(copied).alias("copied"), F.collect_list(unclear).alias("open")).checkpoint())
 
@@ -255,8 +263,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                .mapInArrow(cut_surroundings(length), f"anchor long, doc_id {kind}, version long, first int, string binary"))
     repeated = (strings.repartition("anchor").sortWithinPartitions("anchor", F.col("string").isNull())
                 .mapInArrow(find_repeats(length), place))
-    spans = (places.select("doc_id", "version", F.explode("copied").alias("_span")).select("doc_id", "version", "_span.*")
-             .unionByName(repeated).groupBy("doc_id", "version")
+    copied = (places.select("doc_id", "version", F.explode("copied").alias("_span"))
+              .select("doc_id", "version", F.explode("_span.starts").alias("first"), F.col("_span.more").alias("_more"))
+              .select("doc_id", "version", "first", (F.col("first") + F.col("_more")).alias("last")))
+    spans = (copied.unionByName(repeated).groupBy("doc_id", "version")
              .agg(F.collect_list(F.struct("first", (F.col("last") + length).alias("end"))).alias("spans")))
 
     def cut(batches):
