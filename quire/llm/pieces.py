@@ -3,13 +3,13 @@
 SentencePiece marks each space and merges characters into pieces. Where the
 model has no piece with a mark after another character, no merge crosses from a
 word to the mark behind it, so a text falls into chunks, marks with the word that
-follows them, which can be segmented apart. Texts repeat their words: of each
-batch of texts, every distinct chunk is segmented once, and the ids are put
-together by the chunks' positions. The result equals that of encoding whole texts.
+follows them, which can be segmented apart. Texts repeat their words: each
+distinct chunk is segmented once, and the ids are put together by the chunks'
+positions. The result equals that of encoding whole texts.
 
-The table belongs to a batch: to join every word of a corpus with one table for
-all would move many times the texts themselves. Models whose pieces do cross marks,
-or that alter spaces, get whole texts.
+Each task has a table of its own, which starts anew when it is full: to join every
+word of a corpus with one table for all would move many times the texts
+themselves. Models whose pieces do cross marks, or that alter spaces, get whole texts.
 """
 
 from __future__ import annotations
@@ -18,53 +18,88 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.rows import text_slices
 
 MARK = "▁"
-CHUNK = re.compile(f"[ {MARK}]+[^ {MARK}]*")
-PROCESSORS: dict = {}
+CHUNK = re.compile(f"[ {MARK}][ {MARK}]*[^ {MARK}]*")
+#: Distinct chunks in a task's table, about 100 MB.
+MOST_CHUNKS = 500_000
+#: A task's processor and table for each model.
+LOADED: dict = {}
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
+class ChunkTable:
+    """Ids of all chunks seen so far. A chunk's key is what follows its first mark."""
+
+    def __init__(self, processor):
+        self.processor, self.lone = processor, [processor.piece_to_id(MARK)]
+        self.clear()
+
+    def clear(self):
+        self.number, self.ids, self.sizes = Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        if len(self.number) > MOST_CHUNKS:
+            self.clear()
+        keys = [self.keys(text) for text in texts]
+        places = np.fromiter((self.number[key] for own in keys for key in own), np.int64, sum(map(len, keys)))
+        new = list(self.number)[len(self.sizes):]
+        found = self.processor.encode(new, num_threads=1)
+        # To the library a mark alone is an empty text, which has no ids.
+        found = [ids if key else self.lone for key, ids in zip(new, found, strict=True)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.append(self.ids, np.fromiter((x for ids in found for x in ids), np.int32, int(sizes.sum())))
+        self.sizes = np.append(self.sizes, sizes)
+        starts, size = np.cumsum(self.sizes) - self.sizes, self.sizes[places]
+        ends = np.cumsum(size)
+        ids = self.ids[np.repeat(starts[places] - ends + size, size) + np.arange(size.sum())]
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, keys)])]
+        return ids, np.diff(bounds)
+
+    @staticmethod
+    def keys(text: str) -> list[str]:
+        if not text:
+            return []
+        if "  " in text or MARK in text or text[0] == " " or text[-1] == " ":
+            return [chunk[1:].replace(MARK, " ") for chunk in CHUNK.findall(" " + text)]
+        return text.split(" ")
 
 
-def processor(model: bytes):
-    """A model's processor, and whether its texts fall into chunks; each task loads it once."""
+def loaded(model: bytes):
+    """A model's processor and, if its texts fall into chunks, their table; each task loads them once."""
     from sentencepiece import SentencePieceProcessor
 
-    if model not in PROCESSORS:
-        loaded = SentencePieceProcessor(model_proto=model)
-        pieces = map(loaded.id_to_piece, range(loaded.get_piece_size()))
-        inside = any(MARK in piece.lstrip(MARK) for piece in pieces)
-        # Each space must become one mark, and one more must come first.
-        plain = [loaded.decode(loaded.encode(text)) for text in ("  a  b ", " ａﬁ\t")] == ["  a  b ", " ａﬁ\t"]
-        first = loaded.encode("a", out_type=str)[0].startswith(MARK)
-        PROCESSORS[model] = loaded, plain and first and not inside
-    return PROCESSORS[model]
-
-
-def encode_texts(texts: list[str], model: bytes) -> list[np.ndarray]:
-    """Ids of each text."""
-    loaded, falls = processor(model)
-    if not falls:
-        return [np.array(ids, np.int32) for ids in loaded.encode(texts, num_threads=1)]
-    chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
-    place = {chunk: i for i, chunk in enumerate(dict.fromkeys(chunk for own in chunks for chunk in own))}
-    table = loaded.encode([chunk[1:] or "" for chunk in place], num_threads=1)
-    # A chunk of one mark alone is an empty text to the library, which gives no ids for it.
-    if " " in place or MARK in place:
-        lone = [loaded.piece_to_id(MARK)]
-        table = [lone if len(chunk) == 1 else ids for chunk, ids in zip(place, table, strict=True)]
-    sizes = np.fromiter(map(len, table), np.int64, len(table))
-    starts = np.cumsum(sizes) - sizes
-    flat = np.fromiter((piece for ids in table for piece in ids), np.int32, int(sizes.sum()))
-    found = []
-    for own in chunks:
-        at = np.fromiter(map(place.__getitem__, own), np.int64, len(own))
-        size = sizes[at]
-        ends = np.cumsum(size)
-        found.append(flat[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-    return found
+    if model not in LOADED:
+        processor = SentencePieceProcessor(model_proto=model)
+        pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
+        apart = not any(MARK in piece.lstrip(MARK) for piece in pieces)
+        # Each space must become one mark, one more must come first, and other characters must stay.
+        plain = all(processor.decode(processor.encode(text)) == text for text in ("  a  b ", " ａﬁ\t"))
+        first = processor.encode("a", out_type=str)[0].startswith(MARK)
+        LOADED[model] = processor, ChunkTable(processor) if apart and plain and first else None
+    return LOADED[model]
+
+
+def encode_texts(texts: list[str], model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and how many each has."""
+    processor, table = loaded(model)
+    if table:
+        return table.encode(texts)
+    found = processor.encode(texts, num_threads=1)
+    return np.array([x for ids in found for x in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
 
 def encode(text: Column, model_path: str) -> Column:
@@ -72,13 +107,15 @@ def encode(text: Column, model_path: str) -> Column:
     with open(model_path, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts):
-        import pandas as pd
-
-        return pd.Series([ids for _, run in text_slices(texts.tolist()) for ids in encode_texts(run, model)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = [encode_texts(run, model) for _, run in text_slices(texts.to_pylist())]
+        ids = np.concatenate([np.zeros(0, np.int32), *(part[0] for part in parts)])
+        ends = np.cumsum(np.concatenate([[0], *(part[1] for part in parts)]))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 
-    return encoded(text)
+    # Spark runs a deterministic function once for each use of its result, decoding included.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, model_path: str) -> Column:
@@ -86,12 +123,12 @@ def decode(ids: Column, model_path: str) -> Column:
     with open(model_path, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("string")
-    def decoded(lists):
-        import pandas as pd
-
-        loaded = processor(model)[0]
-        return pd.Series([loaded.decode(ids.tolist()) if ids is not None and len(ids) else "" for ids in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        processor = loaded(model)[0]
+        rows = (x.values for x in lists)
+        return pa.array([processor.decode(ids.to_numpy().tolist()) if ids is not None and len(ids) else "" for ids in rows],
+                        pa.string())
 
     return decoded(ids)
 
