@@ -26,8 +26,8 @@ from quire.llm.rows import text_slices
 
 MARK = "▁"
 CHUNK = re.compile(f"[ {MARK}][ {MARK}]*[^ {MARK}]*")
-#: Distinct chunks in a task's table, about 100 MB.
-MOST_CHUNKS = 500_000
+#: Distinct chunks in a task's table, about 40 MB.
+MOST_CHUNKS = 200_000
 #: A task's processor and table for each model.
 LOADED: dict = {}
 
