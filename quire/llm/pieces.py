@@ -14,6 +14,7 @@ themselves. Models whose pieces do cross marks, or that alter spaces, get whole
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.llm.rows import text_slices
 
@@ -28,6 +30,7 @@ MARK = "▁"
 CHUNK = re.compile(f"[ {MARK}][ {MARK}]*[^ {MARK}]*")
 #: Distinct chunks in a task's table, about 40 MB.
 MOST_CHUNKS = 200_000
+ROWS_AT_ONCE = 256
 #: A task's processor and table for each model.
 LOADED: dict = {}
 
@@ -102,20 +105,33 @@ def encode_texts(texts: list[str], model: bytes) -> tuple[np.ndarray, np.ndarray
     return np.array([x for ids in found for x in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
 
-def encode(text: Column, model_path: str) -> Column:
-    """Ids of a whole text, without begin or end ids, as the model's library gives them. A null text counts as empty."""
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with the token ids of their whole texts (ids) and what these decode to (decoded).
+
+    The ids are those that the model's library gives, without begin or end ids. A
+    null text counts as empty. Columns of these names are replaced. Results leave
+    a task in small parts, whatever the size of its input.
+    """
     with open(model_path, "rb") as file:
         model = file.read()
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        parts = [encode_texts(run, model) for _, run in text_slices(texts.to_pylist())]
-        ids = np.concatenate([np.zeros(0, np.int32), *(part[0] for part in parts)])
-        ends = np.cumsum(np.concatenate([[0], *(part[1] for part in parts)]))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
-
-    # Spark runs a deterministic function once for each use of its result, decoding included.
-    return encoded.asNondeterministic()(text)
+    docs = docs.drop("ids", "decoded")
+    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+
+    def encode(batches):
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                for first, texts in text_slices(rows["text"].to_pylist()):
+                    ids, counts = encode_texts(texts, model)
+                    ends = np.cumsum([0, *counts])
+                    processor = loaded(model)[0]
+                    decoded = [processor.decode(ids[a:b].tolist()) if b > a else "" for a, b in itertools.pairwise(ends)]
+                    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+                    yield pa.RecordBatch.from_arrays(
+                        [*rows.slice(first, len(texts)).columns, lists, pa.array(decoded, pa.string())], schema.names)
+
+    return docs.mapInArrow(encode, schema)
 
 
 def decode(ids: Column, model_path: str) -> Column:
@@ -143,11 +159,10 @@ def encoded_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     Returns doc_id, n_tokens, ids_sha256 (ids as decimals, joined by commas), decoded_sha256.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), model_path).alias("ids"))
-    return (ids.withColumn("_text", decode(F.col("ids"), model_path))
+    return (encode_documents(docs.select("doc_id", "text"), model_path)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                    F.sha2("_text", 256).alias("decoded_sha256")))
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def document_pieces(spark, tables: str) -> DataFrame:
