@@ -43,11 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text back."""
-    model = pieces.default_model()
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                          pieces.encode(F.col("text"), model).alias("ids"))
+    encoded = pieces.encode_documents(docs.select("doc_id", "lang", "source", "text"), pieces.default_model())
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (pieces.decode(F.col("ids"), model) == F.col("text")).alias("lossless"))
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [
