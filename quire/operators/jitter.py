@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.noise import symmetric_noise
+from quire.operators.stats import finite
 from quire.session import checkpoint_root
 
 DEFAULT_SEED = 20240101
@@ -26,11 +27,12 @@ def gap_amounts(df: DataFrame, columns: Sequence[str], factor: float = 0.005) ->
     With z the range (or abs(min) when zero, or 1), values are rounded to
     ``3 - floor(log10(z))`` digits. That leaves at most about 10^4 distinct
     rounded values per column, so the ordered gap search over them is a
-    small window whatever the input size. Returns None for an all-null column.
+    small window whatever the input size. Infinite values and NaN don't count.
+    Returns None for a column without finite values.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
-        .alias("cv")).select("cv.column", "cv.value").where(F.col("value").isNotNull())
+        .alias("cv")).select("cv.column", "cv.value").where(finite("value"))
     spread = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     z = F.col("hi") - F.col("lo")
     z = F.when(z == 0, F.abs("lo")).otherwise(z)
@@ -53,12 +55,11 @@ def jitter_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str], s
                    factor: float = 0.005, amount_suffix: str | None = None) -> DataFrame:
     """Move each non-null value of ``columns`` by noise within plus or minus its column amount.
 
-    The amounts need a pass over the data before the noise is added, so the
-    input is checkpointed to the shared folder and both passes read it.
+    The amounts depend on the distinct values only. These are found first, in a
+    pass that reads no other columns, and saved to the shared folder.
     """
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    amounts = gap_amounts(df, columns, factor)
+    amounts = gap_amounts(df.select(*columns).distinct().checkpoint(eager=True), columns, factor)
     out = {}
     for c in columns:
         amount = F.lit(amounts[c] if amounts[c] is not None else 0.0)
@@ -69,7 +70,9 @@ def jitter_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str], s
 
 
 def extent(df: DataFrame, x: str = "lon", y: str = "lat") -> dict[str, float | None]:
-    row = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()
+    """Bounds of the points with finite coordinates."""
+    row = df.where(finite(x) & finite(y)).agg(
+        F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()
     return row.asDict()
 
 

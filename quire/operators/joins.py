@@ -31,10 +31,8 @@ def geocode(df: DataFrame, gazetteer: DataFrame, address: str,
             lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Append gazetteer coordinates for ``address``; a miss gives nulls.
 
-    Both sides compare by :func:`match_key`. The distinct keys are resolved
-    first, so the gazetteer meets one row per key; the resolved table is a
-    fraction of the records and adaptive execution broadcasts it when its
-    measured size is small, otherwise the join is a sort-merge join.
+    Both sides compare by :func:`match_key`. The gazetteer has one row per key,
+    so a key that many records share is split on the records' side.
     """
     keyed = df.withColumn("_geo_key", match_key(address))
     places = gazetteer.select(match_key("location").alias("_geo_key"), "location",
@@ -42,6 +40,4 @@ def geocode(df: DataFrame, gazetteer: DataFrame, address: str,
     # One row per key; should two locations normalise alike, the first by text wins.
     places = places.groupBy("_geo_key").agg(F.min_by("_xy", "location").alias("_xy"))
     places = places.select("_geo_key", F.col("_xy")[lon].alias(lon), F.col("_xy")[lat].alias(lat))
-    wanted = keyed.select("_geo_key").where(F.col("_geo_key").isNotNull()).distinct()
-    resolved = wanted.join(places, "_geo_key", "inner")
-    return keyed.join(resolved, "_geo_key", "left").drop("_geo_key")
+    return keyed.join(places, "_geo_key", "left").drop("_geo_key")

@@ -14,8 +14,8 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
     """Keep, per key, the row with the greatest ``order`` value.
 
     Rows that tie on key and order must be copies; any of them is kept.
-    This is a hash aggregate with a map-side partial step, so each task
-    ships at most one row per key to the shuffle, whatever the duplication.
+    The aggregate has a map-side partial step, so each task ships at most one
+    row per key to the shuffle, whatever the duplication.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys]
@@ -46,11 +46,11 @@ def dedupe_content(df: DataFrame, content: Sequence[str], key: str) -> DataFrame
 
 
 def in_list(c: Column | str, values: Sequence[str] | None) -> Column:
-    """True when the value is one of ``values``; false for an empty list."""
+    """True when the value is one of ``values``; false for null and for an empty list."""
     col = F.col(c) if isinstance(c, str) else c
     if not values:
         return F.lit(False)
-    return col.isin(*values)
+    return F.coalesce(col.isin(*values), F.lit(False))
 
 
 def matches_in_turn(c: Column | str, values: Sequence[str], ordinal: Column | str) -> Column:

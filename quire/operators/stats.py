@@ -168,23 +168,24 @@ def binned_kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), low
     """Kernel density from linearly binned values, for inputs with very many distinct values.
 
     Each value splits its weight between the two nearest bin centres of a
-    grid ``bins_per_grid_step`` times finer than the output grid; the bins,
-    not the values, are then evaluated. Bandwidth and grid are exact.
+    grid ``bins_per_grid_step`` times finer than the output grid, and no wider
+    than a quarter of the bandwidth; the bins, not the values, are then
+    evaluated. Bandwidth and grid are exact.
     """
     values = df.select(*by, finite_or_null(value).alias(value))
     params, keys = density_parameters(values, value, by, lower, upper)
     data, _ = _groups(values, by)
-    step = F.col("grid_step") / bins_per_grid_step
-    last_bin = (GRID_SIZE - 1) * bins_per_grid_step
-    placed = data.join(params.select(*keys, "grid_lo", "grid_step"), keys)
-    t = F.when(step > 0, (F.col(value) - F.col("grid_lo")) / step).otherwise(F.lit(0.0))
-    j = F.least(F.floor(t), F.lit(last_bin - 1)).cast("long")
+    step = F.least(F.col("grid_step") / bins_per_grid_step, F.col("h") / 4).alias("bin")
+    sizes = params.select(*keys, "grid_lo", step)
+    # Without groups there is one row of parameters, and every value meets it.
+    placed = data.join(sizes if by else F.broadcast(sizes), keys)
+    t = F.when(F.col("bin") > 0, (F.col(value) - F.col("grid_lo")) / F.col("bin")).otherwise(F.lit(0.0))
+    j = F.floor(t).cast("long")
     frac = t - j
     sides = F.array(F.struct(j.alias("b"), (1 - frac).alias("w")),
                     F.struct((j + 1).alias("b"), frac.alias("w")))
-    spread = placed.select(*keys, "grid_lo", "grid_step", F.explode(sides).alias("s"))
-    bins = spread.groupBy(*keys, "grid_lo", "grid_step", F.col("s.b").alias("b")).agg(F.sum("s.w").alias("_w"))
-    centres = bins.select(*keys, (F.col("grid_lo") + F.col("b") * F.col("grid_step") / bins_per_grid_step)
-                          .alias(value), "_w")
+    spread = placed.select(*keys, "grid_lo", "bin", F.explode(sides).alias("s"))
+    bins = spread.groupBy(*keys, "grid_lo", "bin", F.col("s.b").alias("b")).agg(F.sum("s.w").alias("_w"))
+    centres = bins.select(*keys, (F.col("grid_lo") + F.col("b") * F.col("bin")).alias(value), "_w")
     out = _evaluate(centres, params, keys, value)
     return out if by else out.drop(_ALL)

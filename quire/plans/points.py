@@ -76,10 +76,6 @@ def directory_ad_matches(spark: SparkSession, root: str) -> DataFrame:
                          "first_listing_year", "last_listing_year")
 
 
-def _popup(parts) -> F.Column:
-    return join_with_spaces(parts, escape=True)
-
-
 AD_POINT_COLUMNS = ["name", "city", "state", "location_type", "job_title", "source_name", "year", "ad_id"]
 
 
@@ -99,10 +95,10 @@ def geocoded_ads(spark: SparkSession, root: str, exclude_cities: Sequence[str] =
                            read_table(spark, root, "gazetteer"), exclude_cities)
 
 
-def ad_points_of(geocoded: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def ad_points_of(geocoded: DataFrame, seed: int = DEFAULT_SEED, escape: bool = True) -> DataFrame:
     jittered = jitter_columns(geocoded, ["lon", "lat"], ["record_id"], seed)
-    popup = _popup(["<b>", F.col("name"), "</b>", "<br>", F.col("year"), "<br>", F.col("job_title"),
-                    "<br>", F.col("city_state"), "<br>", F.col("source_name")])
+    popup = join_with_spaces(["<b>", F.col("name"), "</b>", "<br>", F.col("year"), "<br>", F.col("job_title"),
+                    "<br>", F.col("city_state"), "<br>", F.col("source_name")], escape)
     return jittered.select("record_id", "name", "city", "state", "location_type", "job_title",
                            "source_name", "year", "ad_id", "city_state", "lon", "lat", popup.alias("ma_popup"))
 
@@ -115,13 +111,13 @@ def ad_points(spark: SparkSession, root: str, exclude_cities: Sequence[str] = ()
 
 
 def directory_points_of(merged: DataFrame, gazetteer: DataFrame, exclude_names: Sequence[str] = (),
-                        seed: int = DEFAULT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SEED, escape: bool = True) -> DataFrame:
     """The merged address list geocoded by street, jittered, with popups."""
     merged = merged.where(~in_list("name", exclude_names))
     geocoded = geocode(merged, gazetteer, "street_address")
     jittered = jitter_columns(geocoded, ["lon", "lat"], ["origin", "row_key"], seed)
-    popup = _popup(["<b>", F.col("name"), "</b>", "<br>", F.col("year"), "<br>", F.col("job_title"),
-                    "<br>", F.col("street_address"), "<br>", F.col("source_name")])
+    popup = join_with_spaces(["<b>", F.col("name"), "</b>", "<br>", F.col("year"), "<br>", F.col("job_title"),
+                    "<br>", F.col("street_address"), "<br>", F.col("source_name")], escape)
     return jittered.select("origin", "row_key", "name", "job_title", "street_address", "year",
                            "source_name", "lon", "lat", popup.alias("popup"))
 
@@ -146,15 +142,16 @@ def people_to_place(spark: SparkSession, root: str) -> DataFrame:
     return people_to_place_of(clean_people(spark, root), read_table(spark, root, "ad_links"))
 
 
-def person_points_of(people: DataFrame, gazetteer: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def person_points_of(people: DataFrame, gazetteer: DataFrame, seed: int = DEFAULT_SEED,
+                     escape: bool = True) -> DataFrame:
     """People to place, geocoded by best address, jittered, with biographical popups."""
     geocoded = geocode(people, gazetteer, "street_address")
     jittered = jitter_columns(geocoded, ["lon", "lat"], ["person_id", "ad_image"], seed)
-    popup = _popup(["<b>", F.col("name"), "</b>", "<br> Birth Date: ", F.col("birth_date"),
+    popup = join_with_spaces(["<b>", F.col("name"), "</b>", "<br> Birth Date: ", F.col("birth_date"),
                     "<br> Parents: ", F.col("father"), " and ", F.col("mother"), "<br> Spouse: ",
                     F.col("spouse"), "<br> Marriage Date: ", F.col("marriage_date"), "<br> Address: ",
                     F.col("street_address"), "<br> Death Date: ", F.col("death_date"), "<br><img src=",
-                    F.col("ad_image"), " width = '200'>"])
+                    F.col("ad_image"), " width = '200'>"], escape)
     return jittered.select("person_id", "name", "birth_date", "father", "mother", "street_address",
                            "spouse", "marriage_date", "ad_date", "death_date", "ad_image", "ad_id",
                            popup.alias("genealogy_popup"), "lon", "lat")

@@ -23,8 +23,10 @@ def _measures(spark: SparkSession, root: str) -> DataFrame:
 
 def measures_of(people: DataFrame) -> DataFrame:
     """Long table (measure, value) of the three age measures, each row counting once."""
-    ages = ages_of(people.select("name", "birth_date", "ad_date"))
-    marriages = first_marriages_of(people)
+    return stacked_measures(ages_of(people.select("name", "birth_date", "ad_date")), first_marriages_of(people))
+
+
+def stacked_measures(ages: DataFrame, marriages: DataFrame) -> DataFrame:
     parts = [ages.select(F.lit("age_ad").alias("measure"), F.col("age_ad").alias("value"))]
     for column in ("age_marriage", "diff_ad_marriage"):
         parts.append(marriages.select(F.lit(column).alias("measure"), F.col(column).alias("value")))
@@ -53,10 +55,14 @@ def age_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_summary_of(people: DataFrame) -> DataFrame:
-    values = measures_of(people)
+    return summarize_measures(measures_of(people))
+
+
+def summarize_measures(values: DataFrame) -> DataFrame:
+    """Exact median and mean of each measure, in one row."""
     medians = quantiles(values, "value", [0.5], ["median"], ["measure"])
     means = values.groupBy("measure").agg(F.avg("value").alias("mean"))
-    return _summary_row(people.sparkSession, medians.join(means, "measure"))
+    return _summary_row(values.sparkSession, medians.join(means, "measure"))
 
 
 def approx_age_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,8 @@ def cleaning_run(spark: SparkSession, root: str, output_root: str | None = None)
     clean_people = people.people_load(spark, root, f"{out}/clean_people")
     clean_directory = people.directory_load(spark, root, f"{out}/clean_directory")
     valid_towns = towns.towns_load(spark, root, f"{out}/towns")
-    ads.identity_patch_merge(spark, root, f"{out}/patched_ads")
+    patches = read_table(spark, root, "identity_patches")
+    publish(ads.apply_patches(clean_ads.select("record_id", "name", "name_id"), patches), f"{out}/patched_ads")
     aliases = read_table(spark, root, "town_aliases")
     gazetteer = read_table(spark, root, "gazetteer")
 
@@ -153,7 +154,7 @@ def report_statistics(spark: SparkSession, root: str) -> DataFrame:
                                 lower=age[0], upper=age[1]), "ages_compared_density", "measure"),
         _frequency(sides, "which_came_first", "side", "n"),
     ]
-    summary = reports.age_summary_of(clean)
+    summary = reports.summarize_measures(reports.stacked_measures(ages, marriages))
     parts.append(summary.select(F.explode(F.array(*[
         F.struct(F.lit("age_summary").alias("statistic"), F.lit(c).alias("category"),
                  F.lit(None).cast("int").alias("grid_index"), F.lit(None).cast("double").alias("x"),

@@ -149,20 +149,26 @@ def town_fill_classes(spark: SparkSession, root: str) -> DataFrame:
     return layer.select("city", "job_title", town_fill("job_title").alias("fill"))
 
 
-_FINITE_VERTEX = "v -> NOT isnan(v.x) AND NOT isnan(v.y) AND abs(v.x) != double('inf') AND abs(v.y) != double('inf')"
+_FINITE_VERTEX = "v -> coalesce(abs(v.x) < double('inf') AND abs(v.y) < double('inf'), false)"
 
 
 def validated_towns(towns: DataFrame) -> DataFrame:
     """Towns with size counts and the first reason they are invalid (null when valid)."""
     g = F.col("geometry")
-    reason = (F.when(g.isNull() | (F.size(g) < 1), F.lit("no parts"))
-               .when(~F.forall(g, lambda part: F.size(part) >= 1), F.lit("part without rings"))
-               .when(~F.forall(g, lambda part: F.forall(part, lambda ring: F.size(ring) >= 4)),
+
+    def fails(test: F.Column) -> F.Column:
+        """A test that a null part, ring or coordinate leaves open has failed."""
+        return ~F.coalesce(test, F.lit(False))
+
+    reason = (F.when(fails(F.size(g) >= 1), F.lit("no parts"))
+               .when(fails(F.forall(g, lambda part: F.coalesce(F.size(part) >= 1, F.lit(False)))),
+                     F.lit("part without rings"))
+               .when(fails(F.forall(g, lambda part: F.forall(part, lambda ring: F.coalesce(F.size(ring) >= 4, F.lit(False))))),
                      F.lit("ring with fewer than 4 vertices"))
-               .when(~F.forall(g, lambda part: F.forall(part, lambda ring: ring[0] == F.element_at(ring, -1))),
-                     F.lit("ring not closed"))
-               .when(~F.expr(f"forall(geometry, p -> forall(p, r -> forall(r, {_FINITE_VERTEX})))"),
-                     F.lit("non-finite coordinate")))
+               .when(fails(F.expr(f"forall(geometry, p -> forall(p, r -> forall(r, {_FINITE_VERTEX})))")),
+                     F.lit("non-finite coordinate"))
+               .when(fails(F.forall(g, lambda part: F.forall(part, lambda ring: ring[0] == F.element_at(ring, -1)))),
+                     F.lit("ring not closed")))
     n_rings = F.aggregate(g, F.lit(0), lambda acc, part: acc + F.size(part))
     n_vertices = F.aggregate(g, F.lit(0).cast("long"), lambda acc, part: acc + F.aggregate(
         part, F.lit(0).cast("long"), lambda a, ring: a + F.size(ring)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,6 +60,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quire/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the checkpoint root where ``job`` keeps its progress over ``source`` from call to call."""
+    return f"{checkpoint_root(spark)}/quire/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

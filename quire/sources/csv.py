@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from quire import schemas
 from quire.functions.text import clean_columns
 from quire.session import checkpoint_root
+from quire.sources.store import publish
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CORRUPT = "_raw_line"
@@ -56,3 +57,10 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType = sche
     good = parsed.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
     quarantine = parsed.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("raw_line"))
     return clean_columns(good, schemas.text_columns(schema)), quarantine
+
+
+def scan_csv(spark: SparkSession, path: str, quarantine: str, schema: T.StructType = schemas.ADS) -> DataFrame:
+    """Typed, cleaned rows of a CSV folder or file; raw lines that don't parse are published as ``quarantine``."""
+    rows, bad = read_csv_records(spark, path, schema)
+    publish(bad, quarantine)
+    return rows

@@ -19,15 +19,13 @@ from quire.functions.text import match_key
 from quire.plans.ads import current_ads
 from quire.plans.points import STATE, merged_directory, people_to_place
 from quire.operators.places import resolve_alias
-from quire.session import run_folder, ship_with_tasks
+from quire.session import job_folder, ship_with_tasks
 from quire.sources.store import current_version, publish, read_published
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, table_path
 
 ship_with_tasks(__name__)
 
 Resolver = Callable[[pd.Series], pd.DataFrame]
-# Town entries the default resolver carries to every task (a state has a few hundred).
-MAX_TOWN_ENTRIES = 50_000
 _CACHE_COLUMNS = ["address_key", "n_rows", "lon", "lat", "resolved"]
 
 
@@ -51,52 +49,40 @@ def gazetteer_by_key(gazetteer: DataFrame) -> DataFrame:
     return one.select("address_key", F.col("xy.lon").alias("lon"), F.col("xy.lat").alias("lat"))
 
 
+def publish_cache(table: DataFrame, cache_dir: str) -> DataFrame:
+    """Publish a cache version and, beside it, the keys that it leaves open."""
+    cache = table.sparkSession.read.parquet(publish(table, cache_dir))
+    publish(cache.where(~F.col("resolved")).select("address_key", "n_rows"), f"{cache_dir}/_misses")
+    return cache
+
+
 def build_cache(spark: SparkSession, keys: DataFrame, gazetteer: DataFrame, cache_dir: str) -> DataFrame:
     """Publish a cache version for ``keys``, resolving only keys absent from the last version."""
     if current_version(spark, cache_dir) is not None:
-        known = read_published(spark, cache_dir).select("address_key", "lon", "lat", "resolved")
+        known = read_published(spark, cache_dir).select("address_key", "lon", "lat", "resolved", "resolved_by")
         new = keys.select("address_key").join(known, "address_key", "left_anti")
     else:
         known = None
         new = keys.select("address_key")
     looked_up = new.join(gazetteer_by_key(gazetteer), "address_key", "left")
     looked_up = looked_up.withColumn("resolved", F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    looked_up = looked_up.withColumn("resolved_by", F.when(F.col("resolved"), F.lit("gazetteer")))
     answers = looked_up if known is None else known.unionByName(looked_up)
-    table = keys.join(answers, "address_key", "left").select(*_CACHE_COLUMNS)
-    version = publish(table, cache_dir)
-    publish(spark.read.parquet(version).where(~F.col("resolved")).select("address_key", "n_rows"),
-            f"{cache_dir}/_misses")
-    return spark.read.parquet(version)
+    return publish_cache(keys.join(answers, "address_key", "left").select(*_CACHE_COLUMNS, "resolved_by"), cache_dir)
 
 
 def geocode_cache_build(spark: SparkSession, root: str, cache_dir: str | None = None) -> DataFrame:
-    return build_cache(spark, address_keys(spark, root), read_table(spark, root, "gazetteer"),
-                       cache_dir or run_folder(spark, "geocode_cache"))
+    """Every address key of the point maps, resolved once; the cache is kept from call to call."""
+    cache_dir = cache_dir or job_folder(spark, "geocode_cache", table_path(root, "gazetteer"))
+    return build_cache(spark, address_keys(spark, root), read_table(spark, root, "gazetteer"), cache_dir).select(*_CACHE_COLUMNS)
 
 
-def town_centre_resolver(gazetteer: DataFrame) -> Resolver:
-    """A resolver that places an unknown street address at its town's gazetteer point.
-
-    Town entries ("town, st") are a few hundred rows that do not grow with
-    the street entries, so they travel with the function.
-    """
-    towns = gazetteer_by_key(gazetteer).where(F.size(F.split("address_key", ",")) == 2)
-    found = towns.limit(MAX_TOWN_ENTRIES + 1).collect()
-    if len(found) > MAX_TOWN_ENTRIES:
-        raise ValueError(f"more than {MAX_TOWN_ENTRIES} town entries; pass a resolver that joins instead")
-    centres = {r["address_key"]: (r["lon"], r["lat"]) for r in found}
-
-    def resolve(keys: pd.Series) -> pd.DataFrame:
-        lon, lat = [], []
-        for key in keys:
-            parts = [p.strip() for p in str(key).split(",")]
-            town = ", ".join(parts[-2:]) if len(parts) >= 2 else None
-            point = centres.get(town)
-            lon.append(point[0] if point else None)
-            lat.append(point[1] if point else None)
-        return pd.DataFrame({"lon": lon, "lat": lat})
-
-    return resolve
+def town_centres(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Unknown street addresses at their town's gazetteer point: (address_key, lon, lat)."""
+    parts = F.transform(F.split("address_key", ","), F.trim)
+    town = F.when(F.size(parts) >= 2, F.array_join(F.slice(parts, -2, 2), ", "))
+    centres = gazetteer_by_key(gazetteer).withColumnRenamed("address_key", "_town")
+    return misses.select("address_key", town.alias("_town")).join(centres, "_town").select("address_key", "lon", "lat")
 
 
 def resolve_with(misses: DataFrame, resolver: Resolver) -> DataFrame:
@@ -115,21 +101,20 @@ def resolve_misses(spark: SparkSession, root: str, resolver: Resolver | None = N
                    cache_dir: str | None = None) -> DataFrame:
     """Resolve the cache's misses with ``resolver`` and publish the cache with its answers.
 
+    Without a resolver, a street is placed at its town's gazetteer point.
+
     Output: the cache columns plus ``resolved_by`` ('gazetteer', 'resolver' or null).
     """
     gazetteer = read_table(spark, root, "gazetteer")
-    cache_dir = cache_dir or run_folder(spark, "geocode_cache")
+    cache_dir = cache_dir or job_folder(spark, "resolved_misses", table_path(root, "gazetteer"))
     cache = build_cache(spark, address_keys(spark, root), gazetteer, cache_dir)
-    resolver = resolver or town_centre_resolver(gazetteer)
-    answers = resolve_with(cache.where(~F.col("resolved")), resolver)
+    misses = cache.where(~F.col("resolved"))
+    answers = resolve_with(misses, resolver) if resolver else town_centres(misses, gazetteer)
     answers = answers.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     answers = answers.select("address_key", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
-    merged = cache.join(answers, "address_key", "left")
-    by_resolver = ~F.col("resolved") & F.col("_lon").isNotNull()
-    out = merged.select(
-        "address_key", "n_rows",
-        F.when(by_resolver, F.col("_lon")).otherwise(F.col("lon")).alias("lon"),
-        F.when(by_resolver, F.col("_lat")).otherwise(F.col("lat")).alias("lat"),
-        (F.col("resolved") | by_resolver).alias("resolved"),
-        F.when(F.col("resolved"), F.lit("gazetteer")).when(by_resolver, F.lit("resolver")).alias("resolved_by"))
-    return spark.read.parquet(publish(out, cache_dir))
+    answered = F.col("_lon").isNotNull()
+    out = cache.join(answers, "address_key", "left").select(
+        "address_key", "n_rows", F.coalesce("lon", "_lon").alias("lon"), F.coalesce("lat", "_lat").alias("lat"),
+        (F.col("resolved") | answered).alias("resolved"),
+        F.when(answered, F.lit("resolver")).otherwise(F.col("resolved_by")).alias("resolved_by"))
+    return publish_cache(out, cache_dir)

@@ -23,7 +23,9 @@ from quire.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-POLYGON = 5
+# Polygons, with heights and with measures: x and y are stored alike in all three.
+POLYGONS = (5, 15, 25)
+NO_SHAPE = 0
 _OUT = T.StructType([T.StructField("source", T.StringType()), T.StructField("record", T.IntegerType()),
                      T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
                      T.StructField("geometry", GEOMETRY), T.StructField("crs", T.StringType())])
@@ -42,9 +44,11 @@ def decode_polygons(shp: bytes) -> list[list[list[tuple[float, float]]]]:
         content = shp[pos + 8:pos + 8 + 2 * words]
         pos += 8 + 2 * words
         shape_type = struct.unpack("<i", content[:4])[0]
-        if shape_type != POLYGON:
+        if shape_type == NO_SHAPE:
             out.append([])
             continue
+        if shape_type not in POLYGONS:
+            raise ValueError(f"record {len(out)} is of shape type {shape_type}, not a polygon")
         n_parts, n_points = struct.unpack("<ii", content[36:44])
         starts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
         coords = struct.unpack(f"<{2 * n_points}d", content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
@@ -87,7 +91,7 @@ def _decode_sets(batches):
             crs = bytes(prj).decode(encoding).strip() if prj is not None else None
             shapes = decode_polygons(bytes(shp))
             attributes = decode_attributes(bytes(dbf), encoding) if dbf is not None else [{}] * len(shapes)
-            for k, (parts, attrs) in enumerate(zip(shapes, attributes)):
+            for k, (parts, attrs) in enumerate(zip(shapes, attributes, strict=True)):
                 geometry = [[[{"x": x, "y": y} for x, y in ring] for ring in part] for part in parts]
                 rows.append((stem, k, attrs, geometry, crs))
         yield pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])

@@ -1,7 +1,7 @@
 """Published output tables that are replaced atomically.
 
 Each write lands in a new version folder; a small pointer file names the
-current version and is written last. A reader resolves the pointer, so it
+current version; it is replaced last, by a rename. A reader resolves the pointer, so it
 sees either the old or the new rows, never a mix, and a rerun after a stop
 part-way simply publishes a fresh version. Old versions are left in place.
 """
@@ -21,6 +21,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers find either the old or the new text, also after a stop."""
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, fresh, text)
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    old, new = (jvm.org.apache.hadoop.fs.Path(name) for name in (path, fresh))
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(_fs(spark, path)[0].getUri(), spark._jsc.hadoopConfiguration())
+    files.rename(new, old, options)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -56,7 +69,7 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    write_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", version)
+    replace_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", version)
     return version
 
 

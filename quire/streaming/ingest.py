@@ -1,46 +1,36 @@
 """Continuous ingest of ad transcriptions with Structured Streaming.
 
-* :func:`ads_stream_ingest` keeps the clean current row per record. Each
-  micro-batch writes its latest version per record into a folder named by
-  the batch id, overwritten on replay, so a restart neither loses nor
-  doubles rows. Readers merge on read: per record, the greatest
-  ``transcribed_at`` wins, so a late, older version never replaces a newer one.
-* :func:`town_counts_stream` and :func:`title_counts_stream` keep counts that
-  withdraw superseded versions. A stateful operator holds, per record, the
-  time and contribution of its current version (records are hashed into
-  state buckets; the state store is checkpointed with the query). A newer version emits -1 for the old
-  contribution and +1 for the new one; each batch folds its deltas by value
-  into a batch-id folder. Counts are the sums of the deltas.
+A record may arrive again, corrected or late. Each micro-batch writes its latest
+version per record into a folder named by the batch id, overwritten on replay, so
+a restart neither loses nor doubles rows. The batches are then merged into a table
+with one row per record, that with the greatest ``transcribed_at``.
+
+:func:`ads_stream_ingest` keeps the clean ads this way. :func:`town_counts_stream`
+and :func:`title_counts_stream` keep what each record adds to the counts, so a
+correction takes the place of what it corrects.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quire import schemas
 from quire.functions.categories import canonical_title
-from quire.functions.text import clean_text, split_items
+from quire.functions.text import clean_columns, clean_text, split_items
 from quire.operators.places import with_place_key
 from quire.operators.records import latest_per_key
-from quire.plans.ads import current_ads_of
-from quire.session import run_folder, ship_with_tasks
-from quire.sources.store import exists
+from quire.session import job_folder
+from quire.sources.store import current_version, exists, publish, read_text, write_text
 from quire.sources.tables import read_table, table_path
 
-ship_with_tasks(__name__)
-
 STATE = "MA"
-_DELTA_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("delta", T.LongType())])
-# State per bucket: JSON of record id -> [time of current version, its values].
-_STATE_SCHEMA = T.StructType([T.StructField("records", T.StringType())])
-STATE_BUCKETS = 64
+# Beside a version of a table: the last batch that it holds.
+MERGED = "_MERGED"
+_CONTRIBUTIONS = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("transcribed_at", T.TimestampType()),
+    T.StructField("values", T.ArrayType(T.StringType()))])
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -65,87 +55,55 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The merged current rows of an ingest table: the latest version per record."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], schemas.ADS)
-    batches = spark.read.parquet(table).select(*[f.name for f in schemas.ADS.fields])
-    return latest_per_key(batches, "record_id", "transcribed_at")
+def keep_current(stream: DataFrame, state_dir: str, schema: T.StructType) -> DataFrame:
+    """Run what is new in ``stream`` into a table with the latest version of each record; returns the table.
+
+    Each micro-batch saves its own latest versions, so it costs as much as its
+    rows. When the stream has been read, the batches since the last call are merged
+    with the table, which is then replaced. Merging a batch twice changes nothing.
+    """
+    spark, batches, table = stream.sparkSession, f"{state_dir}/batches", f"{state_dir}/table"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        latest_per_key(batch, "record_id", "transcribed_at").write.mode("overwrite").parquet(f"{batches}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(save), f"{state_dir}/checkpoint")
+    version = current_version(spark, table)
+    merged = int(read_text(spark, f"{version}/{MERGED}") or -1) if version else -1
+    rows = spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+    if not exists(spark, batches):
+        return rows
+    fresh = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(batches)
+    fresh = fresh.where(F.col("batch_id") > merged)
+    last = fresh.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return rows
+    current = latest_per_key(rows.unionByName(fresh.drop("batch_id")), "record_id", "transcribed_at")
+    version = publish(current, table)
+    write_text(spark, f"{version}/{MERGED}", str(last))
+    return spark.read.schema(schema).parquet(version)
 
 
 def ingest_ads(spark: SparkSession, source: str, state_dir: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest ad transcriptions from ``source`` into ``state_dir``; returns the current table."""
-    table = f"{state_dir}/table"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = current_ads_of(batch, [f.name for f in schemas.ADS.fields])
-        latest.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    stream = read_ads_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(upsert), f"{state_dir}/checkpoint")
-    return read_current(spark, table)
+    stream = clean_columns(read_ads_stream(spark, source, max_files_per_trigger), schemas.text_columns(schemas.ADS))
+    return keep_current(stream, state_dir, schemas.ADS)
 
 
 def ads_stream_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    return ingest_ads(spark, table_path(root, "ads"), state_dir or run_folder(spark, "ads_stream_ingest"))
-
+    """The current ads, kept up to date from the ad stream. Progress is kept from call to call."""
+    source = table_path(root, "ads")
+    return ingest_ads(spark, source, state_dir or job_folder(spark, "ads_stream_ingest", source))
 
-def _withdraw_superseded(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per bucket of records: a newer version emits -1 for old values and +1 for new ones.
 
-    The state of a bucket maps each of its records to the time and values of
-    its current version, so one call handles all the bucket's rows of a batch.
-    """
-    rows = [pdf for pdf in batches if len(pdf)]
-    if not rows:
-        return
-    batch = pd.concat(rows, ignore_index=True)
-    newest = batch.loc[batch.groupby("record_id")["transcribed_at"].idxmax()]
-    current = json.loads(state.get[0]) if state.exists else {}
-    out_values, out_deltas = [], []
-    for record_id, ts, values in zip(newest["record_id"], newest["transcribed_at"], newest["values"]):
-        stamp = pd.Timestamp(ts).isoformat()
-        key_id = str(int(record_id))
-        old = current.get(key_id)
-        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(stamp):
-            continue
-        if old is not None:
-            for v in json.loads(old[1]):
-                out_values.append(v)
-                out_deltas.append(-1)
-        for v in json.loads(values):
-            out_values.append(v)
-            out_deltas.append(1)
-        current[key_id] = [stamp, values]
-    state.update((json.dumps(current),))
-    if out_values:
-        yield pd.DataFrame({"value": out_values, "delta": out_deltas})
-
-
-def maintain_counts(spark: SparkSession, contributions: DataFrame, state_dir: str,
-                    buckets: int = STATE_BUCKETS) -> DataFrame:
+def maintain_counts(spark: SparkSession, contributions: DataFrame, state_dir: str) -> DataFrame:
     """Run a stream of (record_id, transcribed_at, values array) into counts per value.
 
-    Records are hashed into ``buckets`` state groups; raise it with the
-    number of records so each group's state stays small.
+    A record counts by its latest version; the values of earlier ones are withdrawn with their rows.
     """
-    deltas_dir = f"{state_dir}/deltas"
-    encoded = contributions.select(F.pmod(F.xxhash64("record_id"), F.lit(buckets)).alias("bucket"),
-                                   "record_id", "transcribed_at", F.to_json("values").alias("values"))
-    deltas = encoded.groupBy("bucket").applyInPandasWithState(
-        _withdraw_superseded, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("value").agg(F.sum("delta").alias("delta"))
-        summed.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
-
-    _run(deltas.writeStream.foreachBatch(fold), f"{state_dir}/checkpoint")
-    if not exists(spark, deltas_dir):
-        return spark.createDataFrame([], "value string, n long")
-    all_deltas = spark.read.schema(_DELTA_SCHEMA).parquet(deltas_dir)
-    counts = all_deltas.groupBy("value").agg(F.sum("delta").alias("n"))
-    return counts.where(F.col("n") > 0)
+    current = keep_current(contributions, state_dir, _CONTRIBUTIONS)
+    return current.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _cleaned(stream: DataFrame, columns: list[str]) -> DataFrame:
@@ -167,7 +125,7 @@ def title_contributions(stream: DataFrame) -> DataFrame:
 
 def town_counts_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per-town counts of in-state current ads, kept up to date from the ad stream."""
-    state_dir = state_dir or run_folder(spark, "town_counts_stream")
+    state_dir = state_dir or job_folder(spark, "town_counts_stream", table_path(root, "ads"))
     stream = read_ads_stream(spark, table_path(root, "ads"))
     contributions = town_contributions(stream, read_table(spark, root, "town_aliases"))
     counts = maintain_counts(spark, contributions, state_dir)
@@ -176,7 +134,7 @@ def town_counts_stream(spark: SparkSession, root: str, state_dir: str | None = N
 
 def title_counts_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Counts of canonical trade titles of current ads, kept up to date from the ad stream."""
-    state_dir = state_dir or run_folder(spark, "title_counts_stream")
+    state_dir = state_dir or job_folder(spark, "title_counts_stream", table_path(root, "ads"))
     stream = read_ads_stream(spark, table_path(root, "ads"))
     counts = maintain_counts(spark, title_contributions(stream), state_dir)
     return counts.select(F.col("value").alias("job_title"), "n")
