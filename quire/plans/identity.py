@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import split_items
+from quire.functions.text import clean_columns, split_items
 from quire.operators.graph import connected_components
+from quire.operators.records import explode_items
 from quire.plans.ads import current_ads
-from quire.plans.people import clean_people
+from quire.plans.people import clean_directory, clean_people
+from quire.session import checkpoint_root
+from quire.sources.tables import read_table
 
 _KEY, _NAME = "k", "n"
 
@@ -30,7 +33,11 @@ def identity_edges(ads: DataFrame, people: DataFrame) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Per linked key: its cluster (smallest key by code point) and the cluster's key count."""
-    edges = identity_edges(current_ads(spark, root, ["name", "name_id"]), clean_people(spark, root))
+    return clusters_of(current_ads(spark, root, ["name", "name_id"]), clean_people(spark, root))
+
+
+def clusters_of(ads: DataFrame, people: DataFrame) -> DataFrame:
+    edges = identity_edges(ads, people)
     keys = edges.select(F.col("src").alias("node")).distinct()
     initial = keys.select("node", F.substring("node", 3, 1 << 30).alias("label"))
     labels = connected_components(edges, initial, label_node=lambda label: F.concat(F.lit(_KEY + ":"), label))
@@ -38,3 +45,28 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
         F.substring("node", 3, 1 << 30).alias("name_id"), F.col("label").alias("cluster_id"))
     sizes = key_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return key_labels.join(sizes, "cluster_id").select("name_id", "cluster_id", "cluster_size")
+
+
+def person_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every advertisement, directory listing and genealogy row that mentions a person key.
+
+    Curators read it to judge whether the keys in a cluster are one person.
+    cluster_id is null for a key that no name links.
+    """
+    checkpoint_root(spark)
+    ads = current_ads(spark, root, ["name", "name_id", "city", "year"]).checkpoint(eager=True)
+    people = clean_people(spark, root).select("person_id", "name", "name_id", "city").checkpoint(eager=True)
+    listed = clean_columns(read_table(spark, root, "listing_people")).distinct()
+
+    def mentions(rows: DataFrame, source: str, key: str, year) -> DataFrame:
+        return rows.where(F.col("name_id").isNotNull()).select(
+            "name_id", F.lit(source).alias("source"), F.col(key).alias("row_key"), "name", "city",
+            year.cast("int").alias("year"))
+
+    items = explode_items(ads, "name_id").drop("item_index").distinct()
+    found = (mentions(items, "ad", "record_id", F.col("year"))
+             .unionByName(mentions(clean_directory(spark, root).join(listed, "listing_id"), "directory", "listing_id", F.col("year")))
+             .unionByName(mentions(people, "genealogy", "person_id", F.lit(None))))
+    clusters = clusters_of(ads, people).select("name_id", "cluster_id")
+    return found.join(clusters, "name_id", "left").select(
+        "name_id", "source", "row_key", "name", "city", "year", "cluster_id")

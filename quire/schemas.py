@@ -33,6 +33,8 @@ DIRECTORY_LISTINGS = _schema(
     ("state", S), ("job_title", S), ("year", T.IntegerType()), ("source_name", S),
 )
 
+LISTING_PEOPLE = _schema(("listing_id", T.LongType()), ("name_id", S))
+
 AD_LINKS = _schema(("ad_id", S), ("ad_link", S))
 
 IDENTITY_PATCHES = _schema(
@@ -49,6 +51,7 @@ TABLES = {
     "ads": ADS,
     "people": PEOPLE,
     "directory_listings": DIRECTORY_LISTINGS,
+    "listing_people": LISTING_PEOPLE,
     "ad_links": AD_LINKS,
     "identity_patches": IDENTITY_PATCHES,
     "gazetteer": GAZETTEER,

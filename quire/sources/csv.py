@@ -64,3 +64,9 @@ def scan_csv(spark: SparkSession, path: str, quarantine: str, schema: T.StructTy
     rows, bad = read_csv_records(spark, path, schema)
     publish(bad, quarantine)
     return rows
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The fields of a CSV folder as they were written; only ``NA`` becomes null."""
+    return (spark.read.options(**_OPTIONS).option("multiLine", "true").option("lineSep", "\r\n").option("mode", "FAILFAST")
+            .schema(schema).csv(path))

@@ -79,7 +79,7 @@ def geocode_cache_build(spark: SparkSession, root: str, cache_dir: str | None =
 
 def town_centres(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Unknown street addresses at their town's gazetteer point: (address_key, lon, lat)."""
-    parts = F.transform(F.split("address_key", ","), F.trim)
+    parts = F.transform(F.split("address_key", ","), lambda part: F.trim(part))
     town = F.when(F.size(parts) >= 2, F.array_join(F.slice(parts, -2, 2), ", "))
     centres = gazetteer_by_key(gazetteer).withColumnRenamed("address_key", "_town")
     return misses.select("address_key", town.alias("_town")).join(centres, "_town").select("address_key", "lon", "lat")
