@@ -58,7 +58,8 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     n_words = np.maximum(np.fromiter(map(len, words), np.int64, len(words)), 1)
     distinct = np.fromiter((len(set(x)) for x in words), np.int64, len(words))
     repeats = np.fromiter((sum(map(eq, x, x[1:])) for x in words), np.int64, len(words))
-    own = np.column_stack([shares[:, [1, 2, 4, 5]], distinct / n_words, repeats / n_words,
+    # Roots set small shares apart: a line with some odd characters differs from one with none.
+    own = np.column_stack([np.sqrt(shares[:, [1, 2, 4, 5]]), distinct / n_words, np.sqrt(repeats / n_words),
                            np.minimum(lengths / n_words, 40) / 10, np.log1p(lengths) / 10])
     ends = np.cumsum(counts)
     first, last = np.zeros((2, len(flat)))
@@ -108,21 +109,22 @@ class LineModel:
         return np.add.reduceat(sigmoid(forward + backward) * weight, starts) / np.add.reduceat(weight, starts)
 
 
-def fit_lines(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 120) -> LineModel:
-    """Maximise the conditional likelihood of the labels, carried by every line of their texts."""
+def fit_lines(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 400) -> LineModel:
+    """Maximise the conditional likelihood of the labels, carried by every line of their texts; each text weighs the same."""
     if not len(counts):
         return LineModel(np.zeros(FEATURES + 1))
     places, target = chain(counts), np.repeat(labels, counts)
     later = np.concatenate([np.zeros(0, np.int64), *places[1:]])
+    weight = np.repeat(1 / counts, counts) / len(counts)
 
     def slope(weights):
         scores, tie = features @ weights[:-1], weights[-1]
         forward, backward = messages(scores, tie, places)
-        missed = sigmoid(forward + backward) - target
+        missed = (sigmoid(forward + backward) - target) * weight
         left, right = forward[later - 1], scores[later] + backward[later]
         same = np.logaddexp(tie + left + right, tie)
         differ = np.logaddexp(left, right)
-        return np.append(features.T @ missed, -sigmoid(differ - same).sum()) / len(target) + 1e-4 * weights
+        return np.append(features.T @ missed, -sigmoid(differ - same) @ weight[later]) + 1e-5 * weights
 
     return LineModel(descend(slope, FEATURES + 1, steps, 0.3))
 
