@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from quire.session import checkpoint_root
 
-#: Words that count are under a 1. Both masks span nine words and weigh six.
-MASKS = ("110110011", "101011101")
+#: Words that count are under a 1. Both masks span nine words and weigh six. Wherever two of
+#: thirteen consecutive words are replaced, one of the masks has a place that ignores both.
+MASKS = ("110100111", "110011101")
 #: Seeds that are looked up at once: about 100 MB in an executor.
 SEEDS_AT_ONCE = 100_000
 

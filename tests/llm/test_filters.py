@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 
 from quire.llm import leaks, secrets, urls
 
@@ -18,6 +19,15 @@ def test_leaks_survive_substitutions(spark, make_docs, odd_docs, no_docs):
     assert leaks.find_leaks(no_docs, bench).count() == leaks.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_no_two_substitutions_hide_an_item(spark, make_docs):
+    words = ITEM.split()[:13]
+    texts = [" ".join("other" if i in pair else word for i, word in enumerate(words))
+             for pair in itertools.combinations(range(13), 2)]
+    bench = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = leaks.find_leaks(make_docs(texts), bench).collect()
+    assert sorted((r.doc_id, r.matched) for r in found) == [(i, 11) for i in range(len(texts))]
+
+
 def test_large_benchmarks_are_looked_up_in_parts(spark, make_docs, monkeypatch):
     monkeypatch.setattr(leaks, "SEEDS_AT_ONCE", 20)
     bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
