@@ -37,6 +37,12 @@ MARKER_COLOURS: dict[str, str] = {
     "Tailoress; apprentices": "orange",
 }
 
+# Two more job titles that the map tiles and the slides tell apart.
+EXTRA_MARKER_COLOURS: dict[str, str] = {
+    "Dressmaker; milliner": "blueviolet",
+    "Tailor; tailoress": "darkseagreen3",
+}
+
 # Fill colour of a town on the top-trade map, by canonical trade.
 TOWN_FILL_COLOURS: dict[str, str] = {
     "Apprentices": "lightpink",

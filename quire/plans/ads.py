@@ -109,16 +109,20 @@ def winning_patches(patches: DataFrame) -> DataFrame:
                        F.col("w.name_id").alias("name_id"), F.col("w.issued_at").alias("issued_at"))
 
 
-def apply_patches(ads: DataFrame, patches: DataFrame) -> DataFrame:
-    """Assign person keys to ads whose cleaned name equals a winning patch name exactly."""
+def patched_keys(ads: DataFrame, patches: DataFrame) -> DataFrame:
+    """``ads`` with the person key of a winning patch where the cleaned name equals its name exactly; adds ``patched``."""
     winners = winning_patches(patches).select(F.col("name").alias("_patch_name"),
                                               F.col("name_id").alias("_patch_name_id"))
     joined = ads.join(winners, ads["name"] == winners["_patch_name"], "left")
     patched = F.col("_patch_name").isNotNull()
-    return joined.select(
-        "record_id", "name",
-        F.when(patched, F.col("_patch_name_id")).otherwise(F.col("name_id")).alias("name_id"),
-        patched.alias("patched"))
+    return joined.withColumns({
+        "name_id": F.when(patched, F.col("_patch_name_id")).otherwise(F.col("name_id")),
+        "patched": patched}).drop("_patch_name", "_patch_name_id")
+
+
+def apply_patches(ads: DataFrame, patches: DataFrame) -> DataFrame:
+    """Person keys of ads after the manual patches."""
+    return patched_keys(ads, patches).select("record_id", "name", "name_id", "patched")
 
 
 def identity_patch_merge(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -130,18 +134,23 @@ def identity_patch_merge(spark: SparkSession, root: str, output: str | None = No
 
 def unmatched_patches(spark: SparkSession, root: str) -> DataFrame:
     """Winning patches whose name matches no current ad, for curators to fix."""
-    winners = winning_patches(read_table(spark, root, "identity_patches"))
-    names = current_ads(spark, root, ["name"]).where(F.col("name").isNotNull()).select("name").distinct()
-    return winners.join(names, "name", "left_anti").select("patch_id", "name", "name_id", "issued_at")
+    return unmatched_patches_of(current_ads(spark, root, ["name"]), read_table(spark, root, "identity_patches"))
+
+
+def unmatched_patches_of(ads: DataFrame, patches: DataFrame) -> DataFrame:
+    names = ads.where(F.col("name").isNotNull()).select("name").distinct()
+    return winning_patches(patches).join(names, "name", "left_anti").select("patch_id", "name", "name_id", "issued_at")
 
 
 def ad_link_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per image-link ad_id: its rows, its distinct links and the current ads that carry it."""
-    links = read_table(spark, root, "ad_links")
+    return ad_link_audit_of(current_ads(spark, root, ["ad_id"]), read_table(spark, root, "ad_links"))
+
+
+def ad_link_audit_of(ads: DataFrame, links: DataFrame) -> DataFrame:
     per_link = links.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n_rows"),
                                           F.countDistinct("ad_link").alias("n_links"))
-    ads = current_ads(spark, root, ["ad_id"]).where(F.col("ad_id").isNotNull())
-    per_ad = ads.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n_ads"))
+    per_ad = ads.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.count(F.lit(1)).alias("n_ads"))
     joined = per_link.join(per_ad, "ad_id", "left")
     return joined.select("ad_id", "n_rows", "n_links", F.coalesce("n_ads", F.lit(0)).alias("n_ads"))
 

@@ -56,16 +56,19 @@ def person_sources(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     ads = current_ads(spark, root, ["name", "name_id", "city", "year"]).checkpoint(eager=True)
     people = clean_people(spark, root).select("person_id", "name", "name_id", "city").checkpoint(eager=True)
-    listed = clean_columns(read_table(spark, root, "listing_people")).distinct()
+    return person_sources_of(ads, people, clean_directory(spark, root), clean_columns(read_table(spark, root, "listing_people")))
 
+
+def person_sources_of(ads: DataFrame, people: DataFrame, directory: DataFrame, listed: DataFrame) -> DataFrame:
+    """The mentions from clean tables; listed: (listing_id, name_id)."""
     def mentions(rows: DataFrame, source: str, key: str, year) -> DataFrame:
         return rows.where(F.col("name_id").isNotNull()).select(
             "name_id", F.lit(source).alias("source"), F.col(key).alias("row_key"), "name", "city",
             year.cast("int").alias("year"))
 
-    items = explode_items(ads, "name_id").drop("item_index").distinct()
+    items = explode_items(ads.select("record_id", "name", "name_id", "city", "year"), "name_id").drop("item_index").distinct()
     found = (mentions(items, "ad", "record_id", F.col("year"))
-             .unionByName(mentions(clean_directory(spark, root).join(listed, "listing_id"), "directory", "listing_id", F.col("year")))
+             .unionByName(mentions(directory.join(listed.distinct(), "listing_id"), "directory", "listing_id", F.col("year")))
              .unionByName(mentions(people, "genealogy", "person_id", F.lit(None))))
     clusters = clusters_of(ads, people).select("name_id", "cluster_id")
     return found.join(clusters, "name_id", "left").select(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.categories import marker_colour
+from quire.functions.categories import EXTRA_MARKER_COLOURS, MARKER_COLOURS, lookup, marker_colour
 from quire.functions.text import clean_columns, join_with_spaces, match_key, paste_na
 from quire.operators.jitter import DEFAULT_SEED, jitter_columns, jitter_extent
 from quire.operators.joins import geocode
@@ -79,14 +79,17 @@ def directory_ad_matches(spark: SparkSession, root: str) -> DataFrame:
 AD_POINT_COLUMNS = ["name", "city", "state", "location_type", "job_title", "source_name", "year", "ad_id"]
 
 
+def ads_to_place_of(ads: DataFrame, aliases: DataFrame, exclude_cities: Sequence[str] = ()) -> DataFrame:
+    """In-state ads with their modern town as city and city_state."""
+    ads = ads.where((F.col("state") == STATE) & F.col("city").isNotNull() & ~in_list("city", exclude_cities))
+    ads = resolve_alias(ads, aliases, "city", "city")
+    return ads.withColumn("city_state", F.concat_ws(", ", "city", "state"))
+
+
 def geocoded_ads_of(ads: DataFrame, aliases: DataFrame, gazetteer: DataFrame,
                     exclude_cities: Sequence[str] = ()) -> DataFrame:
     """In-state ads with their town coordinates, before jitter."""
-    ads = ads.select("record_id", *AD_POINT_COLUMNS)
-    ads = ads.where((F.col("state") == STATE) & F.col("city").isNotNull() & ~in_list("city", exclude_cities))
-    ads = resolve_alias(ads, aliases, "city", "city")
-    ads = ads.withColumn("city_state", F.concat_ws(", ", "city", "state"))
-    return geocode(ads, gazetteer, "city_state")
+    return geocode(ads_to_place_of(ads.select("record_id", *AD_POINT_COLUMNS), aliases, exclude_cities), gazetteer, "city_state")
 
 
 def geocoded_ads(spark: SparkSession, root: str, exclude_cities: Sequence[str] = ()) -> DataFrame:
@@ -254,3 +257,41 @@ def jitter_coordinates(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
     places = read_table(spark, root, "gazetteer")
     moved = jitter_columns(places, ["lon", "lat"], ["location"], seed, amount_suffix="_amount")
     return moved.select("location", "lon", "lat", "lon_amount", "lat_amount")
+
+
+# Zoom levels of the tiles, and the latitude at which the web map ends.
+TILE_ZOOMS = (8, 14)
+TILE_MOST_LAT = 85.05
+
+
+def tiles_of(places: DataFrame) -> DataFrame:
+    """Markers (layer, fill_color, lon, lat, n of them there) counted per web map tile, zoom level and colour."""
+    inside = (F.col("lon") >= -180) & (F.col("lon") < 180) & (F.abs("lat") <= TILE_MOST_LAT)
+    p = F.radians("lat")
+    across, down = (F.col("lon") + 180) / 360, (1 - F.ln(F.tan(p) + 1 / F.cos(p)) / F.pi()) / 2
+    tiled = (drawable(places).where(inside)
+             .select("*", across.alias("_across"), down.alias("_down"), F.explode(F.sequence(*map(F.lit, TILE_ZOOMS))).alias("zoom")))
+    side = F.pow(F.lit(2.0), F.col("zoom"))
+    return (tiled.groupBy("layer", "zoom", F.floor(side * F.col("_across")).cast("int").alias("tile_x"),
+                          F.floor(side * F.col("_down")).cast("int").alias("tile_y"), "fill_color")
+            .agg(F.sum("n").alias("n"), (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("lon"),
+                 (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat")))
+
+
+def marker_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Marker counts of the three point maps per tile, so that a browser can show millions of them.
+
+    Points are counted per address and colour before addresses are looked up.
+    """
+    ads = current_ads(spark, root, ["name", "job_title", "address", "city", "state", "year", "source_name"])
+    listings = read_table(spark, root, "directory_listings").where(F.col("city").contains(DIRECTORY_CITY))
+    colour = lookup("job_title", MARKER_COLOURS | EXTRA_MARKER_COLOURS)
+
+    def counted(rows: DataFrame, layer: str, address: str, fill: F.Column) -> DataFrame:
+        return rows.groupBy(F.lit(layer).alias("layer"), F.col(address).alias("address"), fill.alias("fill_color")).agg(
+            F.count(F.lit(1)).alias("n"))
+
+    counts = (counted(ads_to_place_of(ads, read_table(spark, root, "town_aliases")), "ad_points", "city_state", colour)
+              .unionByName(counted(merged_directory_of(ads, clean_columns(listings)), "directory_points", "street_address", colour))
+              .unionByName(counted(people_to_place(spark, root), "person_points", "street_address", F.lit(PERSON_FILL))))
+    return tiles_of(geocode(counts, read_table(spark, root, "gazetteer"), "address"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.categories import MAIN_TRADES, town_fill
 from quire.functions.text import clean_columns
-from quire.plans import ads, people, points, reports, towns
+from quire.plans import ads, curation, identity, people, points, reports, towns
 from quire.operators.simplify import simplify_layer
 from quire.operators.stats import kernel_density
 from quire.session import checkpoint_root
@@ -64,6 +64,33 @@ def cleaning_run(spark: SparkSession, root: str, output_root: str | None = None)
                                 "ad_points", "person_points"])
 
 
+def curation_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the seven review lists about identities, places and corrections.
+
+    Every input is loaded and cleaned once; the lists are derived from the published
+    clean tables. Returns one row per list with its row count.
+    """
+    out = _output_root(spark, "curation_run", output_root)
+    clean_ads = ads.ads_load(spark, root, f"{out}/clean_ads")
+    clean_people = people.people_load(spark, root, f"{out}/clean_people")
+    clean_directory = people.directory_load(spark, root, f"{out}/clean_directory")
+    listed = clean_columns(read_table(spark, root, "listing_people"))
+    patches, aliases = read_table(spark, root, "identity_patches"), read_table(spark, root, "town_aliases")
+    lists = {
+        "person_sources": identity.person_sources_of(clean_ads, clean_people, clean_directory, listed),
+        "patch_suggestions": curation.patch_suggestions_of(clean_ads, clean_people, patches, aliases),
+        "impossible_links": curation.impossible_links_of(clean_ads, clean_people, clean_directory, listed),
+        "unmatched_patches": ads.unmatched_patches_of(clean_ads, patches),
+        "ad_link_audit": ads.ad_link_audit_of(clean_ads, read_table(spark, root, "ad_links")),
+        "geocode_review": curation.geocode_review_of(clean_ads, clean_people, clean_directory, aliases,
+                                                     read_table(spark, root, "gazetteer")),
+        "correction_log": curation.corrections_of(read_table(spark, root, "ads")),
+    }
+    for name, rows in lists.items():
+        publish(rows, f"{out}/{name}")
+    return _counts(spark, out, list(lists))
+
+
 def map_layers_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Write every map layer: simplified town layers with fills and scales, and three marker tables.
 

@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from quire.session import build_session
+from quire.session import build_session, checkpoint_root
 
 
 def data_dir(scale: str) -> str:
@@ -14,8 +13,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quire-test-"))
+    checkpoint_root(session)
     yield session
 
 
