@@ -28,8 +28,9 @@ def connected_components(edges: DataFrame, initial: DataFrame, label_node=None)
     carry no label of their own). Returns ``node`` and ``label``.
 
     When labels name nodes (``label_node`` maps a label column to its node
-    id), each round also jumps: a node takes its label's own label, which
-    shortens chains geometrically instead of one hop per round.
+    id), each round also jumps: a node passes a smaller label on to the node
+    that its old label names, and takes its label's own label. That shortens
+    chains geometrically instead of one hop per round.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -43,6 +44,10 @@ def connected_components(edges: DataFrame, initial: DataFrame, label_node=None)
         sent = labels.where("_changed").select(F.col("node").alias("src"), "label")
         offered = (both.join(sent, "src").groupBy(F.col("dst").alias("node"))
                    .agg(F.min("label").alias("_offered")))
+        if label_node is not None:
+            better = labels.join(offered, "node").where(F.col("_offered") < F.col("label"))
+            passed_on = better.select(label_node(F.col("label")).alias("node"), "_offered")
+            offered = offered.unionByName(passed_on).groupBy("node").agg(F.min("_offered").alias("_offered"))
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", "_offered").alias("label"),
             (F.col("_offered").isNotNull()
