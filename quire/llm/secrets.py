@@ -5,10 +5,11 @@ hexadecimal strings. Looser candidates, long strings that mix capitals, small
 letters and digits, are common in texts and mostly harmless: sample keys of
 manuals and well-known constants are copied from place to place. So the hash of
 every found string is counted over the corpus: in how many repositories
-(documents) and by how many owners (sources) does it occur? What few owners have
-looks live, what many have is a copied example. Live-looking candidates are
-reported as secrets besides the fixed patterns' finds, and every find carries
-its verdict.
+(documents) and by how many owners (sources) does it occur? A copied example is
+in several documents of several owners, or in so many documents that even one owner
+would hardly spread a credential of its own like that. All else looks live.
+Live-looking candidates are reported as secrets besides the fixed patterns' finds,
+and every find carries its verdict.
 
 Everything is DataFrame operations. Positions are code points from 0, the end exclusive.
 """
@@ -26,8 +27,10 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]{24,}", 0, 24)}
 #: Candidates without a telling context.
 LOOSE = ("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}", 0, 20)
-#: A string with more owners than this is a copied example.
-MOST_OWNERS = 2
+#: A string with more owners and in more documents than this is a copied example.
+MOST_OWNERS, MOST_DOCUMENTS = 2, 3
+#: So is one in more documents than this, however few owners they have.
+MOST_OF_ANY_OWNER = 20
 SPAN = "struct<start:int,order:int,end:int,kind:string,value:bigint>"
 
 
@@ -61,23 +64,30 @@ def joined(found: str) -> str:
     return f"array_join(transform({found}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
 
 
-def judged_secrets(docs: DataFrame, most_owners: int) -> DataFrame:
+def judged_secrets(docs: DataFrame, most_owners: int, most_documents: int, most_of_any_owner: int) -> DataFrame:
     """A row per document (doc_id, text, source): doc_id, fixed and live (arrays of SPAN by start) and n_copied.
 
-    fixed: what the fixed patterns find; live: every find that few owners have.
+    fixed: what the fixed patterns find; live: every find that isn't a copied example.
+    Rows with the same doc_id and text are one document; each without a doc_id is its own.
     """
     checkpoint_root(docs.sparkSession)
     kinds = [(kind, *rest) for kind, rest in KINDS.items()] + [LOOSE]
     scanned = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("_owner"),
                            F.coalesce("text", F.lit("")).alias("_text"))
-               .select("doc_id", "_owner", *(spans("_text", i, *kind).alias(f"_{i}") for i, kind in enumerate(kinds)))
-               .select(F.monotonically_increasing_id().alias("_row"), "doc_id", "_owner",
+               .select("doc_id", "_owner", F.xxhash64("doc_id", "_text").alias("_document"),
+                       *(spans("_text", i, *kind).alias(f"_{i}") for i, kind in enumerate(kinds)))
+               .select(F.monotonically_increasing_id().alias("_row"), "doc_id", "_owner", "_document",
                        F.array_sort(F.concat("_0", "_1", "_2")).alias("fixed"), F.col("_3").alias("loose")).checkpoint())
-    finds = scanned.select("_row", "_owner", F.explode(F.concat("fixed", "loose")).alias("_span"))
+    document = F.when(F.col("doc_id").isNull(), F.col("_row")).otherwise(F.col("_document"))
+    finds = scanned.select("_row", "_owner", document.alias("_document"), F.explode(F.concat("fixed", "loose")).alias("_span"))
     finds = finds.withColumn("_value", F.col("_span.value"))
-    # One row for each string and owner before owners are counted, so a string that is everywhere stays small.
-    copied = (finds.select("_value", "_owner").distinct().groupBy("_value").agg(F.count("*").alias("_owners"))
-              .where(F.col("_owners") > most_owners).select("_value", F.lit(True).alias("_copied")))
+    # Documents are counted for each string and owner before owners are, so a string that is everywhere stays small.
+    copied = (finds.select("_value", "_owner", "_document").distinct()
+              .groupBy("_value", "_owner").agg(F.count("*").alias("_documents"))
+              .groupBy("_value").agg(F.count("*").alias("_owners"), F.sum("_documents").alias("_documents"))
+              .where(((F.col("_owners") > most_owners) & (F.col("_documents") > most_documents))
+                     | (F.col("_documents") > most_of_any_owner))
+              .select("_value", F.lit(True).alias("_copied")))
     judged = (finds.join(copied, "_value", "left").groupBy("_row").agg(
         F.array_sort(F.collect_list(F.when(F.col("_copied").isNull(), F.col("_span")))).alias("live"),
         F.count("_copied").alias("n_copied")))
@@ -86,7 +96,8 @@ def judged_secrets(docs: DataFrame, most_owners: int) -> DataFrame:
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
 
 
-def find_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, most_documents: int = MOST_DOCUMENTS,
+                 most_of_any_owner: int = MOST_OF_ANY_OWNER) -> DataFrame:
     """Secrets in documents (doc_id, text, source).
 
     Returns a row per document, repeated rows each their own: doc_id; n_assign,
@@ -96,20 +107,22 @@ def find_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
     source as one owner.
     """
     every = f"array_sort(concat(fixed, filter(live, x -> x.kind = '{LOOSE[0]}')))"
-    return judged_secrets(docs, most_owners).select(
+    return judged_secrets(docs, most_owners, most_documents, most_of_any_owner).select(
         "doc_id", *(F.expr(f"CAST(size(filter(fixed, x -> x.kind = '{kind}')) AS bigint)").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(F.expr(joined("fixed")), 256).alias("base_sha256"), F.expr(joined(every)).alias("spans"),
         F.size("live").cast("long").alias("n_live"), "n_copied")
 
 
-def mask_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, mark: str = "<secret>") -> DataFrame:
+def mask_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, mark: str = "<secret>",
+                 most_documents: int = MOST_DOCUMENTS, most_of_any_owner: int = MOST_OF_ANY_OWNER) -> DataFrame:
     """``docs`` with every live-looking secret in their texts replaced by ``mark``; all rows and columns stay.
 
     Overlapping finds get one mark, and n_chars, where there is such a column,
     follows the text. Widely copied strings stay. Rows without a doc_id are left
     as they are; rows that share a doc_id should have the same text.
     """
-    found = (judged_secrets(docs, most_owners).where((F.size("live") > 0) & F.col("doc_id").isNotNull())
+    found = (judged_secrets(docs, most_owners, most_documents, most_of_any_owner)
+             .where((F.size("live") > 0) & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("live").alias("_live")).checkpoint())
     short = found.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     masked = F.reduce(

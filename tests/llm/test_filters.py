@@ -52,6 +52,18 @@ def test_secrets(make_docs, odd_docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == secrets.mask_secrets(no_docs).count() == 0
 
 
+def test_copied_examples_have_many_documents(make_docs):
+    # All credentials here are made up for the test.
+    sample, shared, twice = "Ab1" * 8, "0123456789abcdef" * 2, "Zx9" * 8
+    texts = [f"page {i} shows {sample}" for i in range(40)] + [f"{i} {shared}" for i in range(3)] + [f"again {twice}"]
+    docs = make_docs(texts, dict.fromkeys(range(40)))
+    docs = docs.union(docs.where("doc_id = 43").crossJoin(docs.limit(30).select()))  # one document, loaded many times
+    got = {r.doc_id: (r.n_live, r.n_copied) for r in secrets.find_secrets(docs).collect()}
+    assert got == {i: (0, 1) if i < 40 else (1, 0) for i in range(44)}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert masked[0] == texts[0] and masked[40] == "0 <secret>" and masked[43] == "again <secret>"
+
+
 def test_urls(spark):
     given = ["https://WWW.Example.com/en/1?x=/fr/", "http://a.example.com/en/2#/x", "https://shop.net/fr", "https://shop.net/fr/1",
              "ftp://x.com", "http://x.com/", None, "no host", "http://bad.org?a/b", "http://notexample.com/en/1"]
