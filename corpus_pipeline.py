@@ -3,6 +3,7 @@
 STAGES lists the steps in order. Each takes the session, the documents that the
 step before kept, and the folder of tables, and returns the documents for the next.
 Between steps the documents are saved, so a stopped run has lost one step at most.
+The first step gives each row a key, by which the others decide: doc_id may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import leaks, pieces, quality, secrets, simhash
-from quire.llm.rows import without_ids
+from quire.llm.rows import ROW_KEY, keyed_rows, with_row_keys, without_ids
 from quire.llm.training import remainder
 from quire.session import run_folder
 
@@ -22,7 +23,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     """Documents that the line model doesn't reject; labels of a fifth of them are left for evaluation."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(remainder(F.col("doc_id"), 5) != 0)
     model = quality.train_quality(docs, labels)
-    return docs.where(quality.quality_score(F.col("text"), model) >= quality.ACCEPTED)
+    return with_row_keys(docs.where(quality.quality_score(F.col("text"), model) >= quality.ACCEPTED))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,8 +33,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return without_ids(docs, found.select("doc_id").checkpoint())
+    rows = keyed_rows(docs)
+    found = leaks.find_leaks(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"),
+                             spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return without_ids(rows, found.select(F.col("doc_id").alias(ROW_KEY)).checkpoint(), ROW_KEY).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.rows import BROADCAST_IDS
+from quire.llm.rows import BROADCAST_IDS, ROW_KEY, keyed_rows
 from quire.session import checkpoint_root
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -67,16 +67,19 @@ def joined(found: str) -> str:
 def judged_secrets(docs: DataFrame, most_owners: int, most_documents: int, most_of_any_owner: int) -> DataFrame:
     """A row per document (doc_id, text, source): doc_id, fixed and live (arrays of SPAN by start) and n_copied.
 
+    The rows' keys are passed on where there are any.
+
     fixed: what the fixed patterns find; live: every find that isn't a copied example.
     Rows with the same doc_id and text are one document; each without a doc_id is its own.
     """
     checkpoint_root(docs.sparkSession)
     kinds = [(kind, *rest) for kind, rest in KINDS.items()] + [LOOSE]
-    scanned = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("_owner"),
+    names = [name for name in ("doc_id", ROW_KEY) if name in docs.columns]
+    scanned = (docs.select(*names, F.coalesce("source", F.lit("")).alias("_owner"),
                            F.coalesce("text", F.lit("")).alias("_text"))
-               .select("doc_id", "_owner", F.xxhash64("doc_id", "_text").alias("_document"),
+               .select(*names, "_owner", F.xxhash64("doc_id", "_text").alias("_document"),
                        *(spans("_text", i, *kind).alias(f"_{i}") for i, kind in enumerate(kinds)))
-               .select(F.monotonically_increasing_id().alias("_row"), "doc_id", "_owner", "_document",
+               .select(F.monotonically_increasing_id().alias("_row"), *names, "_owner", "_document",
                        F.array_sort(F.concat("_0", "_1", "_2")).alias("fixed"), F.col("_3").alias("loose")).checkpoint())
     document = F.when(F.col("doc_id").isNull(), F.col("_row")).otherwise(F.col("_document"))
     finds = scanned.select("_row", "_owner", document.alias("_document"), F.explode(F.concat("fixed", "loose")).alias("_span"))
@@ -92,7 +95,7 @@ def judged_secrets(docs: DataFrame, most_owners: int, most_documents: int, most_
         F.array_sort(F.collect_list(F.when(F.col("_copied").isNull(), F.col("_span")))).alias("live"),
         F.count("_copied").alias("n_copied")))
     return scanned.join(judged, "_row", "left").select(
-        "doc_id", "fixed", F.coalesce("live", F.expr(f"CAST(array() AS array<{SPAN}>)")).alias("live"),
+        *names, "fixed", F.coalesce("live", F.expr(f"CAST(array() AS array<{SPAN}>)")).alias("live"),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
 
 
@@ -118,12 +121,11 @@ def mask_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, mark: str = "<
     """``docs`` with every live-looking secret in their texts replaced by ``mark``; all rows and columns stay.
 
     Overlapping finds get one mark, and n_chars, where there is such a column,
-    follows the text. Widely copied strings stay. Rows without a doc_id are left
-    as they are; rows that share a doc_id should have the same text.
+    follows the text. Widely copied strings stay.
     """
-    found = (judged_secrets(docs, most_owners, most_documents, most_of_any_owner)
-             .where((F.size("live") > 0) & F.col("doc_id").isNotNull())
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("live").alias("_live")).checkpoint())
+    rows = keyed_rows(docs)
+    found = (judged_secrets(rows, most_owners, most_documents, most_of_any_owner)
+             .where(F.size("live") > 0).select(F.col(ROW_KEY).alias("_key"), F.col("live").alias("_live")).checkpoint())
     short = found.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     masked = F.reduce(
         F.reverse("_live"), F.struct(F.col("text").alias("text"), F.lit(2**31 - 1).alias("upto")),
@@ -132,7 +134,7 @@ def mask_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, mark: str = "<
                      F.when(x["end"] < state["upto"], F.lit(mark)).otherwise(""),
                      F.substr(state["text"], F.least(x["end"], state["upto"]) + 1)).alias("text"),
             x["start"].alias("upto")))["text"]
-    result = docs.join(F.broadcast(found) if short else found, F.col("doc_id") == F.col("_id"), "left")
+    result = rows.join(F.broadcast(found) if short else found, F.col(ROW_KEY) == F.col("_key"), "left")
     result = result.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.rows import text_slices, without_ids
+from quire.llm.rows import ROW_KEY, keyed_rows, text_slices, without_ids
 from quire.operators.graph import connected_components
 from quire.session import checkpoint_root
 
@@ -151,6 +151,18 @@ def fingerprint_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
             .mapInArrow(join, "src long, dst long"))
 
 
+def with_first_of_group(prints: DataFrame, order: Column, most_bits: int) -> DataFrame:
+    """``prints`` (saved, with a column fingerprint) and the least ``order`` in each row's group, as ``_first``."""
+    leaves = prints.groupBy("fingerprint").agg(F.min(order).alias("_least"))
+    links = fingerprint_links(prints, most_bits)
+    starting = prints.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("label")).distinct()
+    groups = connected_components(links, starting, label_node=lambda label: label)
+    leaves = leaves.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "_least", F.coalesce("label", "fingerprint").alias("_group"))
+    least = leaves.groupBy("_group").agg(F.min("_least").alias("_first"))
+    return prints.join(leaves.join(least, "_group").select("fingerprint", "_first"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           most_bits: int = MOST_BITS) -> DataFrame:
     """Groups of documents (doc_id, text) with near fingerprints.
@@ -161,26 +173,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    leaves = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_least"))
-    links = fingerprint_links(prints, most_bits)
-    starting = prints.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("label")).distinct()
-    groups = connected_components(links, starting, label_node=lambda label: label)
-    leaves = leaves.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_least", F.coalesce("label", "fingerprint").alias("_group"))
-    least = leaves.groupBy("_group").agg(F.min("_least").alias("component_id"))
-    members = leaves.join(least, "_group").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return with_first_of_group(prints, F.col("doc_id"), most_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("_first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest doc_id.
-
-    Rows that share a doc_id stay or go together. Rows without one go if their
-    group has a document with an id, which cannot be told from the id; they stay.
-    """
-    groups = near_duplicate_groups(docs, shingle_words, most_bits)
-    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint())
+    """``docs`` with exactly one row of each group, that with the smallest doc_id; one without an id only if none has any."""
+    rows = keyed_rows(docs)
+    checkpoint_root(docs.sparkSession)
+    prints = rows.select("doc_id", ROW_KEY, simhash(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    others = with_first_of_group(prints, order, most_bits).where(F.col(ROW_KEY) != F.col("_first")[ROW_KEY])
+    return without_ids(rows, others.select(ROW_KEY).checkpoint(), ROW_KEY).select(docs.columns)
 
 
 def near_duplicates(spark, tables: str) -> DataFrame:
