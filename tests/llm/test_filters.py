@@ -28,6 +28,20 @@ def test_no_two_substitutions_hide_an_item(spark, make_docs):
     assert sorted((r.doc_id, r.matched) for r in found) == [(i, 11) for i in range(len(texts))]
 
 
+def test_short_items_are_found(spark, make_docs):
+    words = ITEM.split()
+    texts, want = ["see Word20, word21! there", "word20 word22"], [(0, 2, 2)]
+    for size in range(9, 13):
+        for pair in itertools.combinations(range(size), 2):
+            want.append((len(texts), size, size - 2))
+            texts.append(" ".join("other" if i in pair else word + f"of{size}" for i, word in enumerate(words[:size])))
+        want.append((len(texts), size, size - 2))
+        texts.append(" ".join(word + f"of{size}" for word in words[2:size]))
+    items = [(size, " ".join(word + f"of{size}" for word in words[:size])) for size in range(9, 13)] + [(2, "word20 word21")]
+    found = leaks.find_leaks(make_docs(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched) for r in found) == want
+
+
 def test_large_benchmarks_are_looked_up_in_parts(spark, make_docs, monkeypatch):
     monkeypatch.setattr(leaks, "SEEDS_AT_ONCE", 20)
     bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
