@@ -5,12 +5,15 @@ few of those, so each host's share of bad pages is shrunk towards that of its
 registered domain, the domain's towards that of its suffix, and the suffix's
 towards that of all pages. Each step is a beta-binomial model: what stands above
 gives the prior's mean, and how much the groups of a level differ beyond chance
-gives the prior's weight, by the method of moments. A page is blocked if its
+gives the prior's weight, by the method of moments. The suffix is the longest public
+one, such as co.uk, and the registered domain has one label more. A page is blocked if its
 host's share of bad pages exceeds a limit with high posterior probability.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +49,41 @@ def rule_for(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def public_suffixes() -> list[str]:
+    """Rules of the public suffix list: ``*`` stands for any label, ``!`` marks an exception."""
+    with open(os.path.join(os.path.dirname(__file__), "public_suffixes.txt"), encoding="utf-8") as file:
+        return [line.strip() for line in file if line.strip() and not line.startswith("//")]
+
+
+def with_registered_domain(hosts: DataFrame, suffixes: list[str] | None = None) -> DataFrame:
+    """``hosts`` (a row per host) with suffix and domain; a port doesn't count. Without a rule, the last label is the suffix."""
+    # An exception's suffix is the rule without its first label.
+    rules = [(rule.lstrip("!"), rule.count(".") + (rule[0] != "!"), rule[0] == "!")
+             for rule in (public_suffixes() if suffixes is None else suffixes)]
+    rules = hosts.sparkSession.createDataFrame(rules, "_key string, _labels int, _exception boolean")
+    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+
+    def last(n: Column) -> Column:
+        return F.slice(labels, F.size(labels) - n + 1, n)
+
+    keys = F.flatten(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array(
+        F.array_join(last(n), "."), F.array_join(F.concat(F.array(F.lit("*")), last(n - 1)), "."))))
+    known = (hosts.select("host", F.explode(keys).alias("_key")).join(F.broadcast(rules), "_key").groupBy("host")
+             .agg(F.coalesce(F.max(F.when(F.col("_exception"), F.col("_labels"))), F.max("_labels")).alias("_labels")))
+    size = F.coalesce("_labels", F.lit(1))
+    return (hosts.join(known, "host", "left").withColumn("suffix", F.array_join(last(size), "."))
+            .withColumn("domain", F.array_join(last(F.least(size + 1, F.size(labels))), ".")).drop("_labels"))
+
+
+def host_reputation(outcomes: DataFrame, suffixes: list[str] | None = None) -> DataFrame:
     """Posterior of each host's share of bad pages, from outcomes (host, bad 0 or 1, null if unknown).
 
     Returns host, pages (with known outcome), bad_pages, mean and lower_bound.
     Hosts without known outcomes get what their domain or suffix gives.
+    suffixes: rules as in the public suffix list, which is the default.
     """
-    labels = F.split("host", r"\.")
-    hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("host_n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("host_bad"))
-             .withColumn("suffix", F.element_at(labels, -1))
-             .withColumn("domain", F.when(F.size(labels) > 1, F.concat_ws(".", F.element_at(labels, -2), "suffix"))
-                         .otherwise(F.col("suffix"))))
+    hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("host_n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("host_bad")))
+    hosts = with_registered_domain(hosts, suffixes)
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("host_n").alias("domain_n"), F.sum("host_bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_bad").alias("suffix_bad"))
     pages, bad = suffixes.agg(F.sum("suffix_n"), F.sum("suffix_bad")).first()

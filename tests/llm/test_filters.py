@@ -94,3 +94,14 @@ def test_urls(spark):
     assert got[5000].verdict == got[1001].verdict == "allow"  # one bad page isn't enough
     none = spark.createDataFrame([], "page_id long, url string, bad int")
     assert urls.judge_urls(none).count() == 0
+
+
+def test_domains_are_registered_below_public_suffixes(spark):
+    want = {"blog.spam.co.uk": "spam.co.uk", "co.uk": "co.uk", "a.b.c.kobe.jp": "b.c.kobe.jp", "www.city.kobe.jp": "city.kobe.jp",
+            "x.y.com:80": "y.com", "a.b.unlisted": "b.unlisted", "": ""}
+    hosts = spark.createDataFrame([(host,) for host in want], "host string")
+    assert {r.host: r.domain for r in urls.with_registered_domain(hosts).collect()} == want
+    rows = [("www.spam.co.uk", 1)] * 60 + [(f"www.shop{i % 40}.co.uk", 0) for i in range(800)]
+    rows += [("blog.spam.co.uk", None), ("new.co.uk", None)]
+    got = {r.host: r["mean"] for r in urls.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert got["blog.spam.co.uk"] > 0.8 and got["new.co.uk"] < 0.2
