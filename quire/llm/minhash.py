@@ -6,9 +6,10 @@ estimates the Jaccard similarity of two texts' shingles. The functions are appli
 to all shingles of a run of texts at once, in numpy.
 
 For near duplicates, the slots are cut into bands, and texts with an equal band are
-compared by their shingles. In each bucket, texts are compared with the first
-one only and not with each other; with several bands that meet different firsts,
-groups of near duplicates hold together. Equal texts count as one throughout.
+compared by their shingles. In each bucket, texts are compared with the first one
+to begin with, which brings most near duplicates together. Then all pairs in a bucket
+are compared whose texts are still in different groups; their number grows with the
+square of such texts. Equal texts count as one throughout.
 
 Words stand between white space, A-Z in lower case. Texts with fewer words than a
 shingle are one shingle; texts without words, and null texts, are alike.
@@ -98,18 +99,15 @@ def near_duplicate_groups(docs: DataFrame, similar: float = SIMILAR, words: int
     """Groups of documents (doc_id, text) with a Jaccard similarity of ``similar`` or more.
 
     Returns doc_id and component_id, the smallest doc_id that can be reached over
-    verified pairs. Documents without a doc_id are left out.
+    verified pairs; null if no document in the group has one. There is a row for each row.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = docs.select("doc_id", F.xxhash64("text").alias("same"), fingerprint(F.col("text"), words).alias("print")).checkpoint()
-    texts = prints.groupBy("same").agg(F.min("doc_id").alias("id"), F.min("print").alias("print"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
+    prints = docs.select("doc_id", "same", fingerprint(F.col("text"), words).alias("print")).checkpoint()
+    texts = prints.groupBy("same").agg(F.min("print").alias("print"))
     width = BAND_SLOTS * SLOT_BITS // 8
-    bands = texts.select("id", F.posexplode(F.array(*(
+    bands = texts.select("same", F.posexplode(F.array(*(
         F.xxhash64(F.substring("print", 1 + i * width, width)) for i in range(SLOTS // BAND_SLOTS)))).alias("band", "value"))
-    firsts = bands.groupBy("band", "value").agg(F.min("id").alias("first"))
-    pairs = (bands.join(firsts, ["band", "value"]).where(F.col("first") != F.col("id"))
-             .select("first", "id").distinct().checkpoint())
 
     @F.pandas_udf("double")
     def jaccard(a, b):
@@ -118,11 +116,27 @@ def near_duplicate_groups(docs: DataFrame, similar: float = SIMILAR, words: int
         sets = ([set(shingles([text], words)[0].tolist()) for text in x] for x in (a, b))
         return pd.Series([len(x & y) / len(x | y) for x, y in zip(*sets, strict=True)], dtype="f8")
 
-    text = docs.dropDuplicates(["doc_id"])
-    verified = (pairs.join(text.select(F.col("doc_id").alias("first"), F.col("text").alias("a")), "first")
-                .join(text.select(F.col("doc_id").alias("id"), F.col("text").alias("b")), "id")
-                .where(jaccard("a", "b") >= similar).select(F.col("first").alias("src"), F.col("id").alias("dst")))
-    own = texts.select(F.col("id").alias("node"), F.col("id").alias("label"))
-    groups = connected_components(verified, own, label_node=lambda label: label)
-    return (prints.join(texts.select("same", "id"), "same").join(groups, F.col("id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("label", "id").alias("component_id")))
+    text = docs.select("same", "text").dropDuplicates(["same"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(text.select(F.col("same").alias("src"), F.col("text").alias("a")), "src")
+                .join(text.select(F.col("same").alias("dst"), F.col("text").alias("b")), "dst")
+                .where(jaccard("a", "b") >= similar).select("src", "dst").checkpoint())
+
+    def grouped(links: DataFrame) -> DataFrame:
+        own = texts.select(F.col("same").alias("node"), F.col("same").alias("label"))
+        groups = connected_components(links, own, label_node=lambda label: label)
+        return (texts.select("same").join(groups, F.col("same") == F.col("node"), "left")
+                .select("same", F.coalesce("label", "same").alias("group")).checkpoint())
+
+    firsts = bands.groupBy("band", "value").agg(F.min("same").alias("src"))
+    pairs = (bands.join(firsts, ["band", "value"]).where(F.col("src") != F.col("same"))
+             .select("src", F.col("same").alias("dst")).distinct().checkpoint())
+    links = verified(pairs)
+    placed = bands.join(grouped(links), "same").checkpoint()
+    others = placed.select("band", "value", F.col("same").alias("src"), F.col("group").alias("_group"))
+    apart = (others.join(placed, ["band", "value"]).where((F.col("src") < F.col("same")) & (F.col("_group") != F.col("group")))
+             .select("src", F.col("same").alias("dst")).distinct().join(pairs, ["src", "dst"], "left_anti"))
+    members = prints.select("doc_id", "same").join(grouped(links.unionByName(verified(apart))), "same")
+    least = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return members.join(least, "group").select("doc_id", "component_id")

@@ -75,5 +75,13 @@ def test_minhash_groups(make_docs, odd_docs, no_docs):
     docs = make_docs([" ".join(x) for x in (words, near, far, words)] + [None, ""])
     got = {r.doc_id: r.component_id for r in minhash.near_duplicate_groups(docs).collect()}
     assert got == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4}
-    assert minhash.near_duplicate_groups(odd_docs).count() == odd_docs.where("doc_id IS NOT NULL").count()
+    assert minhash.near_duplicate_groups(odd_docs).count() == odd_docs.count()
     assert minhash.near_duplicate_groups(no_docs).count() == 0
+
+
+def test_minhash_groups_hold_among_texts_of_one_template(make_docs, monkeypatch):
+    monkeypatch.setattr(minhash, "BAND_SLOTS", 1)  # every bucket of the near pair has other texts as well
+    changes = [[5 + i * 7 % 30 + 36 * k for k in range(5)] for i in range(20)] + [[20, 60], [100, 150]]
+    texts = [" ".join(f"own{i}at{at}" if at in own else f"w{at}" for at in range(200)) for i, own in enumerate(changes)]
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicate_groups(make_docs(texts)).collect()}
+    assert got == {i: min(i, 20) for i in range(22)}
