@@ -35,7 +35,7 @@ from quire.llm.rows import text_slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of a task's table of known words, and what an entry takes besides the word's own characters and ids.
-TABLE_BYTES, ENTRY_BYTES = 128 << 20, 220
+TABLE_BYTES, ENTRY_BYTES = 48 << 20, 220
 #: Words of more bytes are encoded in blocks of this size, each of which starts in the middle of the one before.
 BLOCK = 64
 ROWS_AT_ONCE = 256
