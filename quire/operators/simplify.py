@@ -127,11 +127,13 @@ def simplify_layer(layer: DataFrame, keep: float, key: str = "TOWN") -> DataFram
     rings = rings.select(*_KEY, F.slice("ring", 1, F.size("ring") - 1).alias("open"))
     rings = rings.where(F.size("open") >= 1)
 
+    # Each vertex with the one before and the one behind it: the ring itself, turned by one place either way.
     n = F.size("open")
-    verts = rings.select(*_KEY, n.alias("n"), F.posexplode("open").alias("pos", "v"), "open")
-    prev = F.element_at("open", ((F.col("pos") - 1 + F.col("n")) % F.col("n") + 1).cast("int"))
-    nxt = F.element_at("open", ((F.col("pos") + 1) % F.col("n") + 1).cast("int"))
-    verts = verts.select(*_KEY, "pos", "v", F.array_sort(F.array(prev, nxt)).alias("pair"))
+    before = F.concat(F.slice("open", n, 1), F.slice("open", 1, n - 1))
+    behind = F.concat(F.slice("open", 2, n), F.slice("open", 1, 1))
+    turned = F.arrays_zip(F.col("open").alias("v"), before.alias("before"), behind.alias("behind"))
+    verts = rings.select(*_KEY, F.posexplode(turned).alias("pos", "at"))
+    verts = verts.select(*_KEY, "pos", "at.v", F.array_sort(F.array("at.before", "at.behind")).alias("pair"))
     junctions = (verts.groupBy("v").agg(F.size(F.collect_set("pair")).alias("n_pairs"))
                       .where(F.col("n_pairs") > 1).select("v"))
     # Cut points apply to every ring through that coordinate, so neighbours

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,18 @@ def test_jitter_amount_and_bounds(spark):
             continue
         assert abs(r.lon - original[r.k].lon) < amounts["lon"]
         assert abs(r.lat - original[r.k].lat) < amounts["lat"]
+
+
+def test_a_long_ring_is_simplified(spark):
+    size = 30_000
+    angles = [2 * math.pi * i / size for i in range(size)]
+    # Made up for the test: a coast with small bays all around.
+    ring = [(round(1e5 * math.cos(a) + 40 * math.sin(900 * a), 3), round(1e5 * math.sin(a), 3)) for a in angles]
+    ring.append(ring[0])
+    layer = spark.createDataFrame([("ROUNDTOWN", [[ring]], "metres")], TOWNS)
+    row = simplify_layer(layer, keep=0.02).first()
+    kept = [tuple(v) for v in row["geometry"][0][0]]
+    assert row["n_vertices_in"] == size + 1 and 500 < len(kept) < 800
+    assert kept[0] == kept[-1] == ring[0]
+    places = [ring.index(v) for v in kept[:-1]]
+    assert places == sorted(places)
