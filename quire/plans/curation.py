@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.functions.dates import parse_date
 from quire.functions.text import clean_columns, match_key, split_items
+from quire.operators.houses import between_known_houses
 from quire.operators.joins import geocode
 from quire.operators.places import resolve_alias, with_place_key
 from quire.operators.records import explode_items
@@ -139,3 +140,15 @@ def geocode_review(spark: SparkSession, root: str) -> DataFrame:
     return geocode_review_of(current_ads(spark, root, ["address", "city", "state"]), clean_people(spark, root),
                              clean_directory(spark, root), read_table(spark, root, "town_aliases"),
                              read_table(spark, root, "gazetteer"))
+
+
+def address_interpolation_of(review: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """House numbers that the gazetteer lacks, placed by their neighbours; review: rows of :func:`geocode_review_of`."""
+    unknown = review.where(F.col("precision") != "street").select(
+        "street", "town", "n_rows", F.concat_ws(", ", "street", "town").alias("address_key")).where(F.col("street").isNotNull())
+    return between_known_houses(unknown, gazetteer).drop("address_key")
+
+
+def address_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """Street addresses without a place of their own, between the nearest known house numbers of their street."""
+    return address_interpolation_of(geocode_review(spark, root), read_table(spark, root, "gazetteer"))

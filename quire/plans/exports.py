@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.plans import ads, people, points, towns
-from quire.session import job_folder
+from quire.session import checkpoint_root, job_folder
 from quire.sources.csv import read_csv_text, write_csv
 from quire.sources.store import POINTER, replace_text
 from quire.sources.tables import read_table
@@ -28,10 +28,15 @@ LAYERS = {
     "person_points": (["person_id", "ad_image"], "name", "genealogy_popup"),
 }
 
+# What the layers need to know of an ad.
+LAYER_AD_COLUMNS = sorted({*points.AD_POINT_COLUMNS, "address"})
 
-def map_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five layers with unescaped popups, derived from ads that are cleaned once."""
-    current = ads.current_ads(spark, root, sorted({*points.AD_POINT_COLUMNS, "address"})).checkpoint(eager=True)
+
+def map_layers(spark: SparkSession, root: str, transcribed: DataFrame | None = None, escape: bool = False) -> dict[str, DataFrame]:
+    """The five layers, derived from ads that are cleaned once; transcribed: raw ads, all of the table unless given."""
+    raw = read_table(spark, root, "ads") if transcribed is None else transcribed
+    checkpoint_root(spark)
+    current = ads.current_ads_of(raw, LAYER_AD_COLUMNS).checkpoint(eager=True)
     aliases, gazetteer = read_table(spark, root, "town_aliases"), read_table(spark, root, "gazetteer")
     shapes = towns.simplified_towns(spark, root).select("TOWN", "geometry")
     titled = towns.towns_with_top_title(towns.title_counts_of(ads.titles_of(current), aliases), shapes)
@@ -40,9 +45,9 @@ def map_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {
         "ads_per_town": towns.ads_per_town_of(current, aliases, read_table(spark, root, "towns")),
         "top_title_per_town": titled.select("city", "job_title", "n", "geometry"),
-        "directory_points": points.directory_points_of(merged, gazetteer, escape=False),
-        "ad_points": points.ad_points_of(points.geocoded_ads_of(current, aliases, gazetteer), escape=False),
-        "person_points": points.person_points_of(placed, gazetteer, escape=False),
+        "directory_points": points.directory_points_of(merged, gazetteer, escape=escape),
+        "ad_points": points.ad_points_of(points.geocoded_ads_of(current, aliases, gazetteer), escape=escape),
+        "person_points": points.person_points_of(placed, gazetteer, escape=escape),
     }
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import match_key
 from quire.plans.ads import current_ads
 from quire.plans.points import STATE, merged_directory, people_to_place
+from quire.operators.houses import between_known_houses
 from quire.operators.places import resolve_alias
 from quire.session import job_folder, ship_with_tasks
 from quire.sources.store import current_version, publish, read_published
@@ -85,6 +86,15 @@ def town_centres(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return misses.select("address_key", town.alias("_town")).join(centres, "_town").select("address_key", "lon", "lat")
 
 
+def nearest_places(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Unknown addresses between the known houses of their street, else at their town's point: (address_key, lon, lat)."""
+    houses = between_known_houses(misses.select("address_key"), gazetteer).where(F.col("lon").isNotNull())
+    houses = houses.select("address_key", F.struct("lon", "lat").alias("_house"))
+    centres = town_centres(misses, gazetteer).select("address_key", F.struct("lon", "lat").alias("_centre"))
+    return (houses.join(centres, "address_key", "full").withColumn("_place", F.coalesce("_house", "_centre"))
+            .select("address_key", "_place.lon", "_place.lat"))
+
+
 def resolve_with(misses: DataFrame, resolver: Resolver) -> DataFrame:
     """Run ``resolver`` on executors over distinct keys; returns (address_key, lon, lat)."""
     def run(batches):
@@ -101,7 +111,7 @@ def resolve_misses(spark: SparkSession, root: str, resolver: Resolver | None = N
                    cache_dir: str | None = None) -> DataFrame:
     """Resolve the cache's misses with ``resolver`` and publish the cache with its answers.
 
-    Without a resolver, a street is placed at its town's gazetteer point.
+    Without a resolver, a house is placed between the known ones of its street, and what has none at its town's gazetteer point.
 
     Output: the cache columns plus ``resolved_by`` ('gazetteer', 'resolver' or null).
     """
@@ -109,7 +119,7 @@ def resolve_misses(spark: SparkSession, root: str, resolver: Resolver | None = N
     cache_dir = cache_dir or job_folder(spark, "resolved_misses", table_path(root, "gazetteer"))
     cache = build_cache(spark, address_keys(spark, root), gazetteer, cache_dir)
     misses = cache.where(~F.col("resolved"))
-    answers = resolve_with(misses, resolver) if resolver else town_centres(misses, gazetteer)
+    answers = resolve_with(misses, resolver) if resolver else nearest_places(misses, gazetteer)
     answers = answers.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     answers = answers.select("address_key", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
     answered = F.col("_lon").isNotNull()

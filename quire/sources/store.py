@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, hpath = _fs(spark, path)
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table_dir`` and make it current."""
     spark = df.sparkSession
