@@ -75,7 +75,12 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence
     Nulls are ignored; a group with no values has no row.
     """
     data, keys = _groups(df, by)
-    ranked = ranked_values(data.select(*keys, value), value, keys)
+    wide = quantiles_of(ranked_values(data.select(*keys, value), value, keys), value, keys, probs, names)
+    return wide if by else wide.drop(_ALL)
+
+
+def quantiles_of(ranked: DataFrame, value: str, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact quantiles per group from the rows of :func:`ranked_values`."""
     targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
     per_target = ranked.select("*", F.explode(targets).alias("t"))
     h = (F.col("_n") - 1) * F.col("t.p") + 1
@@ -90,9 +95,7 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence
         F.max(F.when(holds(hi), F.col(value))).alias("_v_hi"),
         F.first(h - lo).alias("_frac"))
     q = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
-    wide = at.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, q)).alias(name)
-                                   for i, name in enumerate(names)])
-    return wide if by else wide.drop(_ALL)
+    return at.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, q)).alias(name) for i, name in enumerate(names)])
 
 
 def silverman_bandwidth(n: Column, sd: Column, iqr: Column, first_value: Column) -> Column:
@@ -104,14 +107,20 @@ def silverman_bandwidth(n: Column, sd: Column, iqr: Column, first_value: Column)
     return 0.9 * s * F.pow(n.cast("double"), -0.2)
 
 
-def density_parameters(values: DataFrame, value: str, by: Sequence[str],
-                       lower: float | None, upper: float | None) -> tuple[DataFrame, list[str]]:
-    """Per group: n, bandwidth, and the shared grid start and step; groups of n < 2 dropped."""
-    data, keys = _groups(values, by)
-    stats = data.groupBy(*keys).agg(F.count(value).alias("n"), F.stddev_samp(value).alias("sd"),
-                                    F.min(value).alias("vmin"), F.max(value).alias("vmax"))
-    quart = quantiles(data.select(*keys, value), value, [0.25, 0.75], ["q1", "q3"], keys)
-    params = stats.where(F.col("n") >= 2).join(quart, keys)
+def density_parameters(ranked: DataFrame, value: str, keys: Sequence[str],
+                       lower: float | None, upper: float | None) -> DataFrame:
+    """Per group: n, bandwidth, and the shared grid start and step; groups of n < 2 dropped.
+
+    ranked: distinct values with their counts, from :func:`ranked_values`. Everything comes from
+    these, so the input itself is read once.
+    """
+    stats = ranked.groupBy(*keys).agg(F.sum("_cnt").alias("n"), F.min(value).alias("vmin"), F.max(value).alias("vmax"),
+                                      (F.sum(F.col("_cnt") * F.col(value)) / F.sum("_cnt")).alias("_mean"))
+    stats = stats.where(F.col("n") >= 2)
+    squares = ranked.join(stats.select(*keys, "_mean"), list(keys)).groupBy(*keys).agg(
+        F.sum(F.col("_cnt") * F.pow(F.col(value) - F.col("_mean"), 2)).alias("_squares"))
+    params = (stats.join(squares, list(keys)).withColumn("sd", F.sqrt(F.col("_squares") / (F.col("n") - 1)))
+              .join(quantiles_of(ranked, value, keys, [0.25, 0.75], ["q1", "q3"]), list(keys)))
     params = params.withColumn("h", silverman_bandwidth(F.col("n"), F.col("sd"),
                                                         F.col("q3") - F.col("q1"), F.col("vmin")))
     # The grid spans all groups; this window sees one row per group.
@@ -123,7 +132,7 @@ def density_parameters(values: DataFrame, value: str, by: Sequence[str],
     if upper is not None:
         hi = F.greatest(hi, F.lit(float(upper)))
     params = params.withColumn("grid_lo", lo).withColumn("grid_hi", hi)
-    return params.withColumn("grid_step", (F.col("grid_hi") - F.col("grid_lo")) / (GRID_SIZE - 1)), keys
+    return params.withColumn("grid_step", (F.col("grid_hi") - F.col("grid_lo")) / (GRID_SIZE - 1))
 
 
 def _evaluate(weighted: DataFrame, params: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -156,10 +165,10 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), lower: flo
     Each distinct value is evaluated once, weighted by its count.
     """
     values = df.select(*by, finite_or_null(value).alias(value))
-    params, keys = density_parameters(values, value, by, lower, upper)
-    data, _ = _groups(values, by)
-    weighted = data.groupBy(*keys, value).agg(F.count(value).cast("double").alias("_w"))
-    out = _evaluate(weighted, params, keys, value)
+    data, keys = _groups(values, by)
+    ranked = ranked_values(data, value, keys)
+    params = density_parameters(ranked, value, keys, lower, upper)
+    out = _evaluate(ranked.select(*keys, value, F.col("_cnt").cast("double").alias("_w")), params, keys, value)
     return out if by else out.drop(_ALL)
 
 
@@ -173,17 +182,18 @@ def binned_kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), low
     evaluated. Bandwidth and grid are exact.
     """
     values = df.select(*by, finite_or_null(value).alias(value))
-    params, keys = density_parameters(values, value, by, lower, upper)
-    data, _ = _groups(values, by)
+    data, keys = _groups(values, by)
+    ranked = ranked_values(data, value, keys)
+    params = density_parameters(ranked, value, keys, lower, upper)
     step = F.least(F.col("grid_step") / bins_per_grid_step, F.col("h") / 4).alias("bin")
     sizes = params.select(*keys, "grid_lo", step)
     # Without groups there is one row of parameters, and every value meets it.
-    placed = data.join(sizes if by else F.broadcast(sizes), keys)
+    placed = ranked.where(F.col(value).isNotNull()).join(sizes if by else F.broadcast(sizes), keys)
     t = F.when(F.col("bin") > 0, (F.col(value) - F.col("grid_lo")) / F.col("bin")).otherwise(F.lit(0.0))
     j = F.floor(t).cast("long")
     frac = t - j
-    sides = F.array(F.struct(j.alias("b"), (1 - frac).alias("w")),
-                    F.struct((j + 1).alias("b"), frac.alias("w")))
+    sides = F.array(F.struct(j.alias("b"), ((1 - frac) * F.col("_cnt")).alias("w")),
+                    F.struct((j + 1).alias("b"), (frac * F.col("_cnt")).alias("w")))
     spread = placed.select(*keys, "grid_lo", "bin", F.explode(sides).alias("s"))
     bins = spread.groupBy(*keys, "grid_lo", "bin", F.col("s.b").alias("b")).agg(F.sum("s.w").alias("_w"))
     centres = bins.select(*keys, (F.col("grid_lo") + F.col("b") * F.col("bin")).alias(value), "_w")

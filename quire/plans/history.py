@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
+from quire.functions.categories import TOWN_FILL_COLOURS, canonical_title
 from quire.functions.text import ITEM_SEPARATOR, clean_columns, match_key
 from quire.operators.graph import connected_components
+from quire.operators.ordering import numbered_in_order
 from quire.operators.places import with_place_key
 from quire.operators.records import dedupe_content, explode_items
 from quire.plans.ads import current_ads
 from quire.plans.towns import title_counts_by_town, towns_with_top_title
-from quire.session import checkpoint_root
+from quire.session import checkpoint_root, run_folder
+from quire.sources.store import publish_and_read
 from quire.sources.tables import read_table
 
 
@@ -132,3 +135,19 @@ def codebook(spark: SparkSession, root: str) -> DataFrame:
     tables = {"ads": current_ads(spark, root, [f.name for f in schemas.ADS.fields])}
     tables |= {name: clean_columns(read_table(spark, root, name)) for name in ("people", "directory_listings", "ad_links")}
     return reduce(DataFrame.unionByName, (describe_columns(table, name) for name, table in tables.items()))
+
+
+def trade_register_of(ads: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every trade of every in-state ad, numbered by town, trade, name and year; the trades of the map legend come first."""
+    items = explode_items(ads.where(F.col("state") == "MA"), "job_title").withColumn("job_title", canonical_title("job_title"))
+    legend = F.array_position(F.array(*map(F.lit, TOWN_FILL_COLOURS)), F.col("job_title"))
+    rows = (with_place_key(items, aliases).withColumn("_legend", F.when(legend > 0, legend).otherwise(len(TOWN_FILL_COLOURS) + 1))
+            .select(F.col("place_key").alias("city"), "job_title", "name", "year", "record_id", "item_index", "_legend"))
+    order = [F.asc_nulls_last(c) for c in ("city", "_legend", "job_title", "name", "year", "record_id", "item_index")]
+    return numbered_in_order(rows, order).drop("_legend")
+
+
+def trade_register(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the register of advertisers for print: its files, read one after another, are in order."""
+    ads = current_ads(spark, root, ["name", "job_title", "city", "state", "year"])
+    return publish_and_read(trade_register_of(ads, read_table(spark, root, "town_aliases")), output or run_folder(spark, "trade_register"))

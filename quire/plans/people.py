@@ -18,7 +18,7 @@ from quire.functions.text import clean_columns, drop_null_tokens, split_items
 from quire.operators.joins import left_join_skew_safe
 from quire.operators.records import explode_items, in_list
 from quire.plans.ads import current_ads
-from quire.session import run_folder
+from quire.session import checkpoint_root, run_folder
 from quire.sources.store import publish_and_read
 from quire.sources.tables import read_table
 
@@ -167,7 +167,9 @@ def person_ad_links(spark: SparkSession, root: str) -> DataFrame:
     people = clean_people(spark, root).select("person_id", "name_id")
     ads = current_ads(spark, root, ["ad_id", "year", "name_id"])
     items = explode_items(ads, "name_id").where(F.col("name_id").isNotNull())
-    items = items.select(F.col("name_id").alias("_item"), "record_id", "ad_id", "year")
+    # Matches and people without any both need the items: saved once, the ads are read and sorted out once.
+    checkpoint_root(spark)
+    items = items.select(F.col("name_id").alias("_item"), "record_id", "ad_id", "year").checkpoint()
     return left_join_skew_safe(people, items, people["name_id"] == items["_item"], "name_id", "_item",
                                ["record_id", "ad_id", "year"]).select(
         "person_id", "name_id", "record_id", "ad_id", "year")
