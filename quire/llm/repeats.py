@@ -234,8 +234,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    # Rows that share a doc_id are told apart by their text.
-    keyed = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(text), 32).alias("version"), text.alias("text"))
+    # Rows that share a doc_id, or lack one, are told apart by a 64-bit hash of their text.
+    keyed = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {kind}, version long, first int, last int"
     found = keyed.where(F.octet_length("text") >= length).mapInArrow(

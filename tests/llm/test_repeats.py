@@ -4,6 +4,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+
 from quire.llm import repeats
 from quire.llm.suffixes import common_prefixes, suffix_array
 
@@ -73,3 +75,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted((bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got if r.n_bytes < 1000) == sorted(want)
     assert all(r.n_removed == r.n_bytes for r in got if r.n_bytes >= 1000)
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_texts_without_an_id_stay_apart(spark):
+    """Half of a hash is the same for some two of so many texts; only one of the two has a copy."""
+    texts = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    alike = texts.groupBy(F.shiftrightunsigned(F.xxhash64("text"), 32)).agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1)
+    copied, alone = alike.first()["texts"][:2]
+    docs = spark.createDataFrame([(None, copied), (None, alone), (7, copied)], "doc_id long, text string")
+    kept = sorted(bytes(row.kept).decode() for row in repeats.remove_repeats(docs, 40).collect())
+    assert kept == ["", "", alone]
