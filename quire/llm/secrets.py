@@ -31,6 +31,8 @@ LOOSE = ("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+
 MOST_OWNERS, MOST_DOCUMENTS = 2, 3
 #: So is one in more documents than this, however few owners they have.
 MOST_OF_ANY_OWNER = 20
+#: Matches of a text that are walked through at a time.
+BLOCK = 128
 SPAN = "struct<start:int,order:int,end:int,kind:string,value:bigint>"
 
 
@@ -41,22 +43,35 @@ def spans(text: str, order: int, kind: str, pattern: str, group: int, least: int
     summed lengths are the positions.
     """
     column, regex = F.col(text), F.lit(pattern)
-    found = F.zip_with(F.split(column, pattern, -1), F.regexp_extract_all(column, regex, F.lit(0)),
-                       lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
-    values = F.regexp_extract_all(column, regex, F.lit(group))
-    state = f"named_struct('at', 0, 'found', CAST(array() AS array<{SPAN}>))"
-    # The part after the last match has no counterpart: size is null there.
-    walk = F.reduce(
-        F.zip_with(found, values, lambda place, value: F.struct(place["gap"].alias("gap"), place["size"].alias("size"),
-                                                                value.alias("value"))),
-        F.expr(state),
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
+    none = F.expr(f"CAST(array() AS array<{SPAN}>)")
+    # The part after the last match has no counterpart: its size is null.
+    places = F.zip_with(
+        F.zip_with(F.split(column, pattern, -1), F.regexp_extract_all(column, regex, F.lit(0)),
+                   lambda gap, match: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("size"))),
+        F.regexp_extract_all(column, regex, F.lit(group)),
+        lambda place, value: F.struct(place["gap"].alias("gap"), place["size"].alias("size"), value.alias("value")))
+
+    def walk(block: Column, before: Column) -> Column:
+        """The spans of successive places, the first of which begins at ``before``."""
+        return F.reduce(block, F.struct(before.alias("at"), none.alias("found")), lambda state, x: F.struct(
+            (state["at"] + x["gap"] + x["size"]).alias("at"),
             F.when(F.length(x["value"]) >= least, F.concat(state["found"], F.array(F.struct(
                 (state["at"] + x["gap"]).alias("start"), F.lit(order).alias("order"),
                 (state["at"] + x["gap"] + x["size"]).alias("end"), F.lit(kind).alias("kind"),
                 F.xxhash64(x["value"]).alias("value"))))).otherwise(state["found"]).alias("found")))["found"]
-    return F.when(column.rlike(pattern), walk).otherwise(F.expr(f"CAST(array() AS array<{SPAN}>)"))
+
+    def size(block: Column) -> Column:
+        return F.reduce(block, F.lit(0), lambda sum_, x: sum_ + x["gap"] + x["size"])
+
+    def in_blocks(blocks: Column) -> Column:
+        """Each step copies what a walk has found so far, so long lists are walked in blocks, from the sums before them."""
+        before = F.reduce(blocks, F.array(F.lit(0)), lambda sums, block: F.concat(sums, F.array(F.element_at(sums, -1) + size(block))))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), walk))
+
+    # An array of one and its only element: what is in it is computed once and then has a name.
+    blocks = F.transform(F.array(places), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda first: F.slice(all_, first, F.lit(BLOCK))))
+    return F.when(column.rlike(pattern), F.transform(blocks, in_blocks)[0]).otherwise(none)
 
 
 def joined(found: str) -> str:
