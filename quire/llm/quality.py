@@ -27,20 +27,22 @@ OWN_FEATURES = 8
 FEATURES = 3 * OWN_FEATURES + 3
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 4000
+#: Labelled documents with more lines aren't trained on: their features must fit the driver.
+TRAINING_LINES = 500
 #: Documents that score less are of low quality.
 ACCEPTED = 0.3
 CLASSES: list[np.ndarray] = []
 
 
 def character_classes() -> np.ndarray:
-    """Class of each code point below 65536, others as the last: 0 letter, 1 capital, 2 digit, 3 space, 4 mark, 5 symbol."""
+    """Class of each code point: 0 letter, 1 capital, 2 digit, 3 space, 4 mark, 5 symbol."""
     def kind(char: str) -> int:
         if char.isalpha():
             return int(char.isupper())
         return 2 if char.isdigit() else 3 if char.isspace() else 4 if char in ".,;:'\"()-?¿¡" else 5
 
     if not CLASSES:  # each task builds it once
-        CLASSES.append(np.array([*map(kind, map(chr, range(1 << 16))), 0], np.uint8))
+        CLASSES.append(np.fromiter(map(kind, map(chr, range(0x110000))), np.uint8, 0x110000))
     return CLASSES[0]
 
 
@@ -51,7 +53,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     flat = [line for x in lines for line in x]
     lengths = np.fromiter(map(len, flat), np.int64, len(flat))
     codes = np.frombuffer("".join(flat).encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds = character_classes()[np.minimum(codes, 1 << 16)]
+    kinds = character_classes()[codes]
     of_line = np.repeat(np.arange(len(flat)) * 6, lengths)
     shares = np.bincount(of_line + kinds, minlength=6 * len(flat)).reshape(-1, 6) / np.maximum(lengths, 1)[:, None]
     words = [line.split() for line in flat]
@@ -129,8 +131,8 @@ def fit_lines(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, step
     return LineModel(descend(slope, FEATURES + 1, steps, 0.3))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineModel:
-    """A model of ``labels`` (doc_id, quality 0 or 1) fitted on at most ``most`` documents."""
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_lines: int = TRAINING_LINES) -> LineModel:
+    """A model of ``labels`` (doc_id, quality 0 or 1) fitted on at most ``most`` documents of at most ``most_lines`` lines."""
     import pandas as pd
 
     def featurize(batches):
@@ -140,7 +142,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
                 yield pd.DataFrame({"features": [features.astype("f4").tobytes()], "counts": [counts.tobytes()],
                                     "labels": [batch["label"].to_numpy("i8")[first:first + len(texts)].tobytes()]})
 
-    sample = labelled_texts(docs, labels, "quality", most)
+    sample = labelled_texts(docs, labels, "quality", most).where(F.size(F.split("text", "\n")) <= most_lines)
     parts = sample.mapInPandas(featurize, "features binary, counts binary, labels binary").toPandas()
     parts = parts.sort_values(["labels", "counts", "features"])  # the same order on every run
     joined = [np.frombuffer(b"".join(parts[name]), kind) for name, kind in (("features", "f4"), ("counts", "i8"), ("labels", "i8"))]
