@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 #: How the rank file's vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space by Unicode, many times in a row.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 TURN = "struct<tokens:array<int>,loss:array<tinyint>>"
 CODERS: dict = {}
 
@@ -57,11 +59,25 @@ def encoding(rank_file: bytes):
     return CODERS[rank_file]
 
 
+def encode(coder, text: str) -> list[int]:
+    """Token ids of a text. Long white space is encoded apart, as the library's splitter can't hold it.
+
+    The splitter takes white space as one word, but leaves its last character to the word that follows.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode_ordinary(text[at:run.start()])
+        ids += coder._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + coder.encode_ordinary(text[at:])
+
+
 def assemble(coder, first: int, role: str, text: str) -> tuple[list[int], np.ndarray]:
     """Token ids and loss mask of one turn."""
     start, separator, end = range(first, first + 3)
-    head = [start, *coder.encode_ordinary(escape(role)), separator]
-    body = coder.encode_ordinary(escape(text))
+    head = [start, *encode(coder, escape(role)), separator]
+    body = encode(coder, escape(text))
     edges = np.zeros(len(head) + len(body) + 2, np.int8)
     if role == "assistant":
         edges[len(head)] += 1

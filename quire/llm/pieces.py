@@ -28,8 +28,8 @@ from quire.llm.rows import text_slices
 
 MARK = "▁"
 CHUNK = re.compile(f"[ {MARK}][ {MARK}]*[^ {MARK}]*")
-#: Distinct chunks in a task's table, about 40 MB.
-MOST_CHUNKS = 200_000
+#: Bytes of a task's table of chunks, and what a chunk takes besides its own characters and ids.
+TABLE_BYTES, ENTRY_BYTES = 48 << 20, 220
 ROWS_AT_ONCE = 256
 #: A task's processor and table for each model.
 LOADED: dict = {}
@@ -51,11 +51,11 @@ class ChunkTable:
         self.clear()
 
     def clear(self):
-        self.number, self.ids, self.sizes = Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.number, self.ids, self.sizes, self.held = Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64), 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has."""
-        if len(self.number) > MOST_CHUNKS:
+        if self.held > TABLE_BYTES:
             self.clear()
         keys = [self.keys(text) for text in texts]
         places = np.fromiter((self.number[key] for own in keys for key in own), np.int64, sum(map(len, keys)))
@@ -66,6 +66,7 @@ class ChunkTable:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.append(self.ids, np.fromiter((x for ids in found for x in ids), np.int32, int(sizes.sum())))
         self.sizes = np.append(self.sizes, sizes)
+        self.held += ENTRY_BYTES * len(new) + 4 * sum(map(len, new)) + 4 * int(sizes.sum())
         starts, size = np.cumsum(self.sizes) - self.sizes, self.sizes[places]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(starts[places] - ends + size, size) + np.arange(size.sum())]

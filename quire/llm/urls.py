@@ -24,7 +24,7 @@ RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 MOST_BAD = 0.25
 #: Standard deviations between a posterior mean and its lower bound (one-sided 95 %).
 BOUND = 1.645
-#: A prior weighs as much as so many pages, within these limits.
+#: A prior weighs as much as so many pages at least and at most; the most counts where hosts don't differ at all.
 WEIGHTS = (2.0, 1000.0)
 LEVELS = ("suffix", "domain", "host")
 
@@ -75,12 +75,14 @@ def with_registered_domain(hosts: DataFrame, suffixes: list[str] | None = None)
             .withColumn("domain", F.array_join(last(F.least(size + 1, F.size(labels))), ".")).drop("_labels"))
 
 
-def host_reputation(outcomes: DataFrame, suffixes: list[str] | None = None) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: list[str] | None = None,
+                    prior_pages: tuple[float, float] = WEIGHTS) -> DataFrame:
     """Posterior of each host's share of bad pages, from outcomes (host, bad 0 or 1, null if unknown).
 
     Returns host, pages (with known outcome), bad_pages, mean and lower_bound.
     Hosts without known outcomes get what their domain or suffix gives.
-    suffixes: rules as in the public suffix list, which is the default.
+    suffixes: rules as in the public suffix list, which is the default. prior_pages: the least and the
+    most pages that a prior may weigh as much as; (0, infinity) is not allowed, as a prior needs some finite weight.
     """
     hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("host_n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("host_bad")))
     hosts = with_registered_domain(hosts, suffixes)
@@ -98,7 +100,7 @@ def host_reputation(outcomes: DataFrame, suffixes: list[str] | None = None) -> D
         excess, scale = groups.where(n > 0).agg(
             F.sum(n * (k / n - F.col("_prior")) ** 2 - chance), F.sum(chance * (n - 1))).first()
         within = (excess or 0) / scale if scale else 0
-        weight = min(max(1 / within - 1 if within > 0 else WEIGHTS[1], WEIGHTS[0]), WEIGHTS[1])
+        weight = min(max(1 / within - 1 if within > 0 else prior_pages[1], prior_pages[0]), prior_pages[1])
         return (groups.withColumn(f"{level}_weight", n + weight)
                 .withColumn(f"{level}_mean", (k + weight * F.col("_prior")) / (n + weight)).drop("_prior"))
 
