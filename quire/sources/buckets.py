@@ -19,6 +19,8 @@ from quire.sources.store import POINTER, publish, read_text, replace_text, subfo
 
 #: Rows that a bucket is meant for when a table is first saved.
 BUCKET_ROWS = 50_000
+#: How many times as many rows buckets may hold before there are more of them.
+MOST_GROWTH = 4
 _BUCKET = "in_bucket"
 
 
@@ -46,9 +48,9 @@ def saved_table(spark: SparkSession, table_dir: str) -> dict | None:
 
 
 def save_buckets(rows: DataFrame, table_dir: str, key: list[str], bucket_rows: int = BUCKET_ROWS) -> None:
-    """Saves a whole table. Its number of buckets stays from then on; ``key`` has no nulls and no value twice."""
+    """Saves a whole table in buckets of about ``bucket_rows`` rows; ``key`` has no nulls and no value twice."""
     rows = rows.sparkSession.read.parquet(publish(rows, f"{table_dir}/whole"))
-    table = {"key": key, "buckets": 1 + rows.count() // bucket_rows, "schema": rows.schema.jsonValue()}
+    table = {"key": key, "bucket_rows": bucket_rows, "buckets": 1 + rows.count() // bucket_rows, "schema": rows.schema.jsonValue()}
     table["folders"] = _write(rows, table_dir, table)
     replace_text(rows.sparkSession, f"{table_dir}/{POINTER}", json.dumps(table))
 
@@ -70,6 +72,7 @@ def change_rows(changed: DataFrame, gone: DataFrame, table_dir: str) -> int:
     """Puts in the rows of ``changed``, for their keys, and takes out those with the keys ``gone``.
 
     Returns how many buckets were rewritten. Both are read more than once, so they should be saved rows.
+    A table that has outgrown its buckets is dealt to more of them.
     """
     spark = changed.sparkSession
     table = saved_table(spark, table_dir)
@@ -81,4 +84,7 @@ def change_rows(changed: DataFrame, gone: DataFrame, table_dir: str) -> int:
         written = _write(rows.unionByName(changed.select(columns)), table_dir, table)
         kept = {number: folder for number, folder in table["folders"].items() if number not in numbers}
         replace_text(spark, f"{table_dir}/{POINTER}", json.dumps(table | {"folders": kept | written}))
+        whole = read_buckets(spark, table_dir)
+        if whole.count() > MOST_GROWTH * table["buckets"] * table["bucket_rows"]:
+            save_buckets(whole, table_dir, table["key"], table["bucket_rows"])
     return len(numbers)

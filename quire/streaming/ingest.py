@@ -21,12 +21,13 @@ from quire.functions.categories import canonical_title
 from quire.functions.text import clean_columns, clean_text, split_items
 from quire.operators.places import with_place_key
 from quire.operators.records import latest_per_key
-from quire.session import job_folder
-from quire.sources.store import current_version, exists, publish, read_text, write_text
+from quire.session import checkpoint_root, job_folder
+from quire.sources.buckets import change_rows, read_buckets, rows_with_keys, save_buckets, saved_table
+from quire.sources.store import exists, read_text, replace_text
 from quire.sources.tables import read_table, table_path
 
 STATE = "MA"
-# Beside a version of a table: the last batch that it holds.
+# Beside a table: the last batch that it holds.
 MERGED = "_MERGED"
 _CONTRIBUTIONS = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("transcribed_at", T.TimestampType()),
@@ -59,29 +60,38 @@ def keep_current(stream: DataFrame, state_dir: str, schema: T.StructType) -> Dat
     """Run what is new in ``stream`` into a table with the latest version of each record; returns the table.
 
     Each micro-batch saves its own latest versions, so it costs as much as its
-    rows. When the stream has been read, the batches since the last call are merged
-    with the table, which is then replaced. Merging a batch twice changes nothing.
+    rows. When the stream has been read, the batches since the last call are merged into
+    the table, which is kept in buckets by record: those without newer versions
+    stay as they are. Merging a batch twice changes nothing.
     """
     spark, batches, table = stream.sparkSession, f"{state_dir}/batches", f"{state_dir}/table"
+    checkpoint_root(spark)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         latest_per_key(batch, "record_id", "transcribed_at").write.mode("overwrite").parquet(f"{batches}/batch_id={batch_id}")
 
     _run(stream.writeStream.foreachBatch(save), f"{state_dir}/checkpoint")
-    version = current_version(spark, table)
-    merged = int(read_text(spark, f"{version}/{MERGED}") or -1) if version else -1
-    rows = spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
-    if not exists(spark, batches):
-        return rows
-    fresh = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(batches)
-    fresh = fresh.where(F.col("batch_id") > merged)
-    last = fresh.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return rows
-    current = latest_per_key(rows.unionByName(fresh.drop("batch_id")), "record_id", "transcribed_at")
-    version = publish(current, table)
-    write_text(spark, f"{version}/{MERGED}", str(last))
-    return spark.read.schema(schema).parquet(version)
+    if exists(spark, batches):
+        merged = int(read_text(spark, f"{table}/{MERGED}") or -1)
+        fresh = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(batches)
+        fresh = fresh.where(F.col("batch_id") > merged)
+        last = fresh.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            _merge(latest_per_key(fresh.drop("batch_id"), "record_id", "transcribed_at").select(schema.names), table)
+            replace_text(spark, f"{table}/{MERGED}", str(last))
+    return read_buckets(spark, table) if saved_table(spark, table) else spark.createDataFrame([], schema)
+
+
+def _merge(latest: DataFrame, table: str) -> None:
+    """Puts versions that are newer than the saved ones into the table."""
+    if saved_table(latest.sparkSession, table) is None:
+        save_buckets(latest, table, ["record_id"])
+        return
+    latest = latest.checkpoint()
+    known = rows_with_keys(latest.select("record_id"), table).select("record_id", F.col("transcribed_at").alias("_known"))
+    newer = (latest.join(known, "record_id", "left").where(F.col("_known").isNull() | (F.col("transcribed_at") > F.col("_known")))
+             .select(latest.columns).checkpoint())
+    change_rows(newer, newer.select("record_id").where("false"), table)
 
 
 def ingest_ads(spark: SparkSession, source: str, state_dir: str,

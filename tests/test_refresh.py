@@ -53,3 +53,10 @@ def test_a_table_can_be_empty(spark, scratch):
     change_rows(spark.range(2), spark.range(0), scratch)
     change_rows(spark.range(0), spark.range(2), scratch)
     assert read_buckets(spark, scratch).collect() == []
+
+
+def test_a_table_that_grows_gets_more_buckets(spark, scratch):
+    save_buckets(spark.range(10), scratch, ["id"], bucket_rows=10)
+    change_rows(spark.range(10, 200), spark.range(0), scratch)
+    assert saved_table(spark, scratch)["buckets"] == 21
+    assert sorted(row[0] for row in read_buckets(spark, scratch).collect()) == list(range(200))

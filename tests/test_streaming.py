@@ -2,6 +2,7 @@ import datetime as dt
 
 from quire import schemas
 from quire.plans.ads import current_ads_of
+from quire.sources.buckets import saved_table
 from quire.streaming.ingest import ingest_ads, maintain_counts, title_contributions
 
 
@@ -34,6 +35,14 @@ def test_ingest_survives_restart_and_late_rows(spark, scratch):
     current = ingest_ads(spark, source, f"{scratch}/state", max_files_per_trigger=1)
     expected = current_ads_of(spark.createDataFrame([r for b in BATCHES for r in b], schemas.ADS))
     assert sorted(current.collect()) == sorted(expected.collect())
+    folders = saved_table(spark, f"{scratch}/state/table")["folders"]
+    # What came last was old or known, so nothing was written.
+    write_batches(spark, source, BATCHES[2:])
+    ingest_ads(spark, source, f"{scratch}/state")
+    assert saved_table(spark, f"{scratch}/state/table")["folders"] == folders
+    write_batches(spark, source, [[ad(3, 30, "Tailor")]])
+    titles = {row.record_id: row.job_title for row in ingest_ads(spark, source, f"{scratch}/state").collect()}
+    assert titles == {1: "Tailoress", 2: "dressmaker; Tailor", 3: "Tailor"}
 
 
 def test_counts_withdraw_superseded(spark, scratch):
