@@ -42,6 +42,16 @@ def correction_log(spark: SparkSession, root: str) -> DataFrame:
     return corrections_of(read_table(spark, root, "ads"))
 
 
+def dated_sources(ads: DataFrame, directory: DataFrame, listed: DataFrame) -> DataFrame:
+    """Ads and directory listings with a year, for each person key that they name: source, row_key, name_id, year."""
+    items = explode_items(ads.select("record_id", "year", "name_id"), "name_id").drop("item_index").distinct()
+    listings = directory.select("listing_id", "year").join(listed.distinct(), "listing_id")
+    return (items.select(F.lit("ad").alias("source"), F.col("record_id").alias("row_key"), "name_id", "year")
+            .unionByName(listings.select(F.lit("directory").alias("source"), F.col("listing_id").alias("row_key"),
+                                         "name_id", "year"))
+            .where(F.col("year").isNotNull()))
+
+
 def impossible_links_of(ads: DataFrame, people: DataFrame, directory: DataFrame, listed: DataFrame) -> DataFrame:
     """Ads and directory listings dated before the birth or after the death of their person.
 
@@ -50,12 +60,7 @@ def impossible_links_of(ads: DataFrame, people: DataFrame, directory: DataFrame,
     lives = people.select("person_id", "name_id", F.year(parse_date("birth_date")).alias("birth_year"),
                           F.year(parse_date("death_date")).alias("death_year"))
     lives = lives.where(F.col("name_id").isNotNull() & F.coalesce("birth_year", "death_year").isNotNull())
-    items = explode_items(ads.select("record_id", "year", "name_id"), "name_id").drop("item_index").distinct()
-    listings = directory.select("listing_id", "year").join(listed.distinct(), "listing_id")
-    dated = (items.select(F.lit("ad").alias("source"), F.col("record_id").alias("row_key"), "name_id", "year")
-             .unionByName(listings.select(F.lit("directory").alias("source"), F.col("listing_id").alias("row_key"),
-                                          "name_id", "year"))
-             .where(F.col("year").isNotNull()))
+    dated = dated_sources(ads, directory, listed)
     problem = (F.when(F.col("year") < F.col("birth_year"), "before birth")
                .when(F.col("year") > F.col("death_year"), "after death"))
     return (dated.join(lives, "name_id").withColumn("problem", problem).where(F.col("problem").isNotNull())

@@ -10,12 +10,15 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions.categories import TOWN_FILL_COLOURS, canonical_title
+from quire.functions.dates import calendar_age, parse_date
 from quire.functions.text import ITEM_SEPARATOR, clean_columns, match_key
 from quire.operators.graph import connected_components
 from quire.operators.ordering import numbered_in_order
 from quire.operators.places import with_place_key
 from quire.operators.records import dedupe_content, explode_items
 from quire.plans.ads import current_ads
+from quire.plans.curation import dated_sources
+from quire.plans.people import clean_directory, clean_people, marriages_of
 from quire.plans.towns import title_counts_by_town, towns_with_top_title
 from quire.session import checkpoint_root, run_folder
 from quire.sources.store import publish_and_read
@@ -151,3 +154,36 @@ def trade_register(spark: SparkSession, root: str, output: str | None = None) ->
     """Write the register of advertisers for print: its files, read one after another, are in order."""
     ads = current_ads(spark, root, ["name", "job_title", "city", "state", "year"])
     return publish_and_read(trade_register_of(ads, read_table(spark, root, "town_aliases")), output or run_folder(spark, "trade_register"))
+
+
+# Events of one day are listed in this order.
+LIFE_EVENTS = ("birth", "marriage", "first ad", "ad", "directory", "death")
+
+
+def life_courses_of(people: DataFrame, sources: DataFrame) -> DataFrame:
+    """Dated events of every person in order, with the age at each; sources: rows of :func:`dated_sources`.
+
+    A person can have very many ads, so nobody's events are put in order by one task: all
+    are numbered together, and each person's numbers then begin at 1.
+    """
+    own = F.array(*(F.struct(F.lit(event).alias("event"), parse_date(column).alias("event_date")) for event, column in (
+        ("birth", "birth_date"), ("first ad", "ad_date"), ("death", "death_date"))))
+    none = F.lit(None).cast("long")
+    events = (people.select("person_id", F.explode(own).alias("_own")).select("person_id", "_own.event", none.alias("source_key"), "_own.event_date")
+              .unionByName(marriages_of(people).select("person_id", F.lit("marriage").alias("event"), F.col("position").cast("long").alias("source_key"),
+                                                       F.col("marriage_date_format").alias("event_date")))
+              .unionByName(people.select("person_id", "name_id").join(sources, "name_id").select(
+                  "person_id", F.col("source").alias("event"), F.col("row_key").alias("source_key"), F.make_date("year", F.lit(1), F.lit(1)).alias("event_date"))))
+    order = [F.asc("person_id"), F.asc("event_date"), F.array_position(F.array(*map(F.lit, LIFE_EVENTS)), F.col("event")), F.asc("source_key")]
+    numbered = numbered_in_order(events.where(F.col("event_date").isNotNull()), order, "_place")
+    firsts = numbered.groupBy("person_id").agg(F.min("_place").alias("_first"))
+    births = people.select("person_id", parse_date("birth_date").alias("_born"))
+    return (numbered.join(firsts.join(births, "person_id"), "person_id")
+            .select("person_id", (F.col("_place") - F.col("_first") + 1).cast("int").alias("position"), "event", "source_key", "event_date",
+                    calendar_age("_born", "event_date").alias("age")))
+
+
+def life_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Birth, marriages, ads, listings and death of every researched person, to see which came first."""
+    listed = clean_columns(read_table(spark, root, "listing_people"))
+    return life_courses_of(clean_people(spark, root), dated_sources(current_ads(spark, root, ["name_id", "year"]), clean_directory(spark, root), listed))

@@ -122,10 +122,9 @@ def first_marriages(spark: SparkSession, root: str, exclude_names: Sequence[str]
     return first_marriages_of(clean_people(spark, root), exclude_names)
 
 
-def marriages_all(spark: SparkSession, root: str) -> DataFrame:
+def marriages_of(people: DataFrame) -> DataFrame:
     """Every listed marriage: spouse paired with the date at the same position."""
-    people = clean_people(spark, root).where(F.col("spouse").isNotNull())
-    spouses = people.select("person_id", "birth_date", "marriage_date",
+    spouses = people.where(F.col("spouse").isNotNull()).select("person_id", "birth_date", "marriage_date",
                             F.posexplode(split_items("spouse")).alias("position", "spouse"))
     paired = spouses.withColumn("marriage_date", _date_item(split_items("marriage_date"), F.col("position")))
     parsed = paired.withColumn("marriage_date_format", parse_date("marriage_date"))
@@ -134,6 +133,10 @@ def marriages_all(spark: SparkSession, root: str) -> DataFrame:
         calendar_age(parse_date("birth_date"), "marriage_date_format").alias("age_marriage"))
 
 
+def marriages_all(spark: SparkSession, root: str) -> DataFrame:
+    return marriages_of(clean_people(spark, root))
+
+
 def marriage_pairs_literal(spark: SparkSession, root: str, exclude_names: Sequence[str] = (),
                            exclude_dates: Sequence[str] = ()) -> DataFrame:
     """Every spouse item crossed with every date item of the same person, then pruned.
