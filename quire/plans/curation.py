@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.functions.dates import parse_date
 from quire.functions.text import clean_columns, match_key, split_items
+from quire.operators.borders import lambert_metres, with_containing_area
 from quire.operators.houses import between_known_houses
 from quire.operators.joins import geocode
 from quire.operators.places import resolve_alias, with_place_key
@@ -15,6 +16,7 @@ from quire.operators.records import explode_items
 from quire.plans.ads import current_ads, patched_keys
 from quire.plans.people import clean_directory, clean_people
 from quire.plans.points import drawable
+from quire.plans.towns import STATE, validated_towns
 from quire.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371
@@ -157,3 +159,18 @@ def address_interpolation_of(review: DataFrame, gazetteer: DataFrame) -> DataFra
 def address_interpolation(spark: SparkSession, root: str) -> DataFrame:
     """Street addresses without a place of their own, between the nearest known house numbers of their street."""
     return address_interpolation_of(geocode_review(spark, root), read_table(spark, root, "gazetteer"))
+
+
+def gazetteer_towns_of(gazetteer: DataFrame, towns: DataFrame) -> DataFrame:
+    """Every gazetteer row in the towns' projection, the town that contains it, and whether its location names that town."""
+    x, y = lambert_metres(F.col("lon"), F.col("lat"))
+    points = gazetteer.select("location", x.alias("x"), y.alias("y"))
+    valid = validated_towns(towns).where(F.col("reason").isNull()).select("TOWN", "geometry")
+    placed = with_containing_area(points, valid, "TOWN", "town")
+    named, ending = F.upper("location"), F.concat("town", F.lit(f", {STATE}"))
+    return placed.select("location", "x", "y", "town", ((named == ending) | F.endswith(named, F.concat(F.lit(", "), ending))).alias("is_named"))
+
+
+def gazetteer_towns(spark: SparkSession, root: str) -> DataFrame:
+    """The town around each gazetteer point, which reveals addresses that were placed in the wrong town."""
+    return gazetteer_towns_of(read_table(spark, root, "gazetteer"), read_table(spark, root, "towns"))

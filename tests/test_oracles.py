@@ -2,12 +2,12 @@
 
 import pytest
 
-from quire.plans import ads, curation, history, oracles, people, points, reports, towns
+from quire.plans import ads, curation, history, oracles, people, points, reports, towns, trades
 from quire.sources import geocode_cache
 from tests.compare import differences, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = (ads, people, points, reports, towns, curation, history, geocode_cache)
+MODULES = (ads, people, points, reports, towns, curation, history, trades, geocode_cache)
 STATEMENTS = oracles.oracle_sql()
 
 
