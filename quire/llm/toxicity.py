@@ -6,13 +6,13 @@ other documents that have it. The log ratio of the two smoothed shares scales th
 feature, and a logistic regression on the scaled features gives the score. Word
 ends take part in n-grams, and unseen forms of a word share most of its n-grams.
 
-Counts are summed in Spark; only the buckets that tell the classes apart most
-clearly are kept. Training takes a bounded sample of labelled documents. Scoring
-covers every whole text.
+Every bucket is a feature, however rare. Training takes a bounded sample of
+labelled documents. Scoring covers every whole text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,119 +25,95 @@ from quire.llm.training import descend, labelled_texts, remainder, sigmoid
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 20
 #: Labelled documents that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 12_000
-#: Buckets that become features.
-KEPT_BUCKETS = 4096
+TRAINING_DOCUMENTS = 4000
+#: Labelled documents with more characters aren't trained on: their features must fit the driver.
+TRAINING_CHARACTERS = 20_000
+#: Smoothing of the log ratios: see log_ratios.
+PRIOR_TEXTS, SURE = 10, 10
 #: Documents that score at least this are toxic.
 TOXIC = 0.3
 
 
-def gram_buckets(texts: list[str]):
-    """For each n-gram length: the bucket at every character, with the character's text; spaces between texts are left out."""
+def distinct_buckets(texts: list[str]) -> Iterator[np.ndarray]:
+    """The distinct n-gram buckets of each text."""
     gap = "\0" * (max(LENGTHS) - 1)  # so that no n-gram reaches into another text
     lowered = [text.lower() + gap for text in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = np.cumsum([len(text) for text in lowered])
-    hashes = codes * np.uint32(0x9E3779B1)
+    hashes, buckets = codes * np.uint32(0x9E3779B1), []
     for n in range(2, max(LENGTHS) + 1):
         hashes = hashes[:-1] * np.uint32(0x85EBCA6B) + codes[n - 1:]
         if n in LENGTHS:
             mixed = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-            yield mixed >> np.uint32(32 - BUCKET_BITS), codes[:len(hashes)] != 0, ends
-
-
-def distinct_features(texts: list[str], column: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and features of the distinct features in each text.
-
-    A feature is a bucket or, if ``column`` is given, what it has for the bucket; those below 0 are left out.
-    """
-    found = []
-    for buckets, inside, ends in gram_buckets(texts):
-        features = buckets if column is None else column[buckets]
-        at = np.flatnonzero(inside if column is None else inside & (features >= 0))
-        found.append(np.searchsorted(ends, at, "right").astype(np.int64) << BUCKET_BITS | features[at])
-    keys = np.unique(np.concatenate(found))
-    return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1)
+            buckets.append((mixed >> np.uint32(32 - BUCKET_BITS)).astype(np.int32))
+    latest, start = np.zeros(1 << BUCKET_BITS, np.int32), 0
+    for text in lowered:
+        own = np.concatenate([column[start:start + len(text) - len(gap)] for column in buckets])
+        places = np.arange(len(own), dtype=np.int32)
+        latest[own] = places
+        yield own[latest[own] == places]  # each bucket where it occurs last
+        start += len(text)
 
 
 @dataclass
 class GramModel:
-    """Buckets that are features, their weights (scale included), and the log odds of a text without any."""
+    """The weight of each bucket, its scale included, and the log odds of a text without any."""
 
-    buckets: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def column(self) -> np.ndarray:
-        column = np.full(1 << BUCKET_BITS, -1, np.int32)
-        column[self.buckets] = np.arange(len(self.buckets))
-        return column
+    def score(self, texts: list[str]) -> np.ndarray:
+        return sigmoid(self.bias + np.array([self.weights[buckets].sum() for buckets in distinct_buckets(texts)]))
 
-    def score(self, texts: list[str], column: np.ndarray) -> np.ndarray:
-        of, feature = distinct_features(texts, column)
-        return sigmoid(self.bias + np.bincount(of, self.weights[feature], len(texts)))
 
+def log_ratios(toxic_with: np.ndarray, other_with: np.ndarray, toxic: int, other: int) -> np.ndarray:
+    """How much likelier toxic texts have a bucket than others, as a log ratio; 0 for buckets that no text has.
 
-def bucket_counts(sample: DataFrame) -> DataFrame:
-    """Documents of each class that have a bucket: bucket, toxic, other."""
-    def count(batches):
-        import pandas as pd
+    Both classes get made-up texts with the bucket, ``PRIOR_TEXTS`` together. A ratio counts in full where
+    the shares differ by ``SURE`` standard errors; below that it shrinks with the cube of the difference,
+    so the many buckets that differ by chance add little to a text's sum, while none is left out.
+    """
+    share = toxic / (toxic + other)
+    ratios = (np.log((toxic_with + PRIOR_TEXTS * share) / (toxic + PRIOR_TEXTS * share))
+              - np.log((other_with + PRIOR_TEXTS * (1 - share)) / (other + PRIOR_TEXTS * (1 - share))))
+    pooled = (toxic_with + other_with) / (toxic + other)
+    errors = np.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / other) + 1e-9)
+    return np.where(pooled > 0, ratios, 0) * np.minimum(1, np.abs(toxic_with / toxic - other_with / other) / errors / SURE) ** 3
+
+
+def fit_grams(buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 50) -> GramModel:
+    """A model of texts' labels; ``counts`` says how many of the ``buckets`` belong to each text."""
+    size = 1 << BUCKET_BITS
+    toxic, other = int(labels.sum()), int((1 - labels).sum())
+    if not toxic or not other:
+        return GramModel(np.zeros(size), 0.0)
+    in_toxic = np.bincount(buckets[np.repeat(labels, counts) == 1], minlength=size)
+    ratios = log_ratios(in_toxic, np.bincount(buckets, minlength=size) - in_toxic, toxic, other)
+    text, prior = np.repeat(np.arange(len(counts)), counts), np.log(toxic / other)
 
-        totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-        for batch in batches:
-            labels = batch["label"].to_numpy("i8")
-            for first, texts in text_slices(batch["text"].tolist()):
-                of, bucket = distinct_features(texts)
-                for label in (0, 1):
-                    totals[label] += np.bincount(bucket[labels[first + of] == label], minlength=1 << BUCKET_BITS)
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pd.DataFrame({"bucket": seen, "toxic": totals[1, seen], "other": totals[0, seen]})
+    def slope(weights):
+        sums = np.bincount(text, (weights[:-1] * ratios)[buckets], len(counts))
+        missed = sigmoid(prior + weights[-1] + sums) - labels
+        return np.append(np.bincount(buckets, np.repeat(missed, counts), size) * ratios, missed.sum()) / len(labels) + 1e-5 * weights
 
-    return (sample.mapInPandas(count, "bucket long, toxic long, other long")
-            .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    weights = descend(slope, size + 1, steps)
+    return GramModel(weights[:-1] * ratios, float(prior + weights[-1]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
-                   kept: int = KEPT_BUCKETS) -> GramModel:
-    """A model of ``labels`` (doc_id, toxic 0 or 1) fitted on at most ``most`` documents."""
+                   most_characters: int = TRAINING_CHARACTERS) -> GramModel:
+    """A model of ``labels`` (doc_id, toxic 0 or 1) fitted on at most ``most`` documents of at most ``most_characters``."""
     import pandas as pd
 
-    sample = labelled_texts(docs, labels, "toxic", most).repartition(8).cache()
-    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
-    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic or not other:
-        sample.unpersist()
-        return GramModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
-    share = F.col("toxic") / toxic - F.col("other") / other
-    pooled = (F.col("toxic") + F.col("other")) / (toxic + other)
-    clearest = (bucket_counts(sample).withColumn("clear", F.abs(share) / F.sqrt(pooled * (1 - pooled) + 1e-9))
-                .orderBy(F.desc("clear"), "bucket").limit(kept).toPandas())
-    ratios = (np.log((clearest["toxic"] + 1) / (toxic + 2)) - np.log((clearest["other"] + 1) / (other + 2))).to_numpy()
-    blank = GramModel(clearest["bucket"].to_numpy("i8"), ratios, 0.0)
-
     def featurize(batches):
-        column = blank.column()
         for batch in batches:
             for first, texts in text_slices(batch["text"].tolist()):
-                of, feature = distinct_features(texts, column)
-                yield pd.DataFrame({"of": [of.tobytes()], "features": [feature.tobytes()],
-                                    "labels": [batch["label"].to_numpy("i8")[first:first + len(texts)].tobytes()]})
-
-    parts = sample.mapInPandas(featurize, "of binary, features binary, labels binary").toPandas()
-    sample.unpersist()
-    parts = parts.sort_values(["labels", "of", "features"])  # the same order on every run
-    of, feature, labels_of = ([np.frombuffer(x, "i8") for x in parts[name]] for name in ("of", "features", "labels"))
-    starts = np.cumsum([0, *map(len, labels_of)])
-    of = np.concatenate([x + start for x, start in zip(of, starts[:-1], strict=True)])
-    feature, target = np.concatenate(feature), np.concatenate(labels_of)
-    scale = ratios[feature]
-
-    def slope(weights):
-        missed = sigmoid(weights[-1] + np.bincount(of, weights[feature] * scale, len(target))) - target
-        return np.append(np.bincount(feature, missed[of] * scale, len(ratios)), missed.sum()) / len(target) + 1e-5 * weights
+                found = list(distinct_buckets(texts))
+                yield pd.DataFrame({"buckets": [x.tobytes() for x in found], "label": batch["label"].to_numpy("i8")[first:first + len(texts)]})
 
-    weights = descend(slope, len(ratios) + 1, 150, 0.05)
-    return GramModel(blank.buckets, weights[:-1] * ratios, float(weights[-1]))
+    sample = labelled_texts(docs, labels, "toxic", most).where(F.coalesce(F.length("text"), F.lit(0)) <= most_characters)
+    rows = sample.mapInPandas(featurize, "buckets binary, label long").toPandas()
+    rows = rows.sort_values(["label", "buckets"])  # the same order on every run
+    return fit_grams(np.frombuffer(b"".join(rows["buckets"]), np.int32), rows["buckets"].map(len).to_numpy("i8") // 4, rows["label"].to_numpy("i8"))
 
 
 def toxicity_score(text: Column, model: GramModel) -> Column:
@@ -146,9 +122,7 @@ def toxicity_score(text: Column, model: GramModel) -> Column:
     def score(texts):
         import pandas as pd
 
-        column = model.column()
-        return pd.Series(np.concatenate(
-            [np.zeros(0), *(model.score(run, column) for _, run in text_slices(texts.tolist()))]))
+        return pd.Series(np.concatenate([np.zeros(0), *(model.score(run) for _, run in text_slices(texts.tolist()))]))
 
     return score(text)
 

@@ -49,9 +49,31 @@ def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     # "zorku" stands for an insult; its endings differ between the halves.
     docs = corpus(spark, 400, lambda line, rng: line + " zorku" + rng.choice("abcdefgh"))
     labels = docs.select("doc_id", F.col("odd").alias("toxic"))
-    model = toxicity.train_toxicity(docs, labels.where("doc_id % 2 = 0"), kept=500)
+    model = toxicity.train_toxicity(docs, labels.where("doc_id % 2 = 0"))
     scored = docs.where("doc_id % 2 = 1").select("odd", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()
     assert all((r.score >= toxicity.TOXIC) == (r.odd == 1) for r in scored)
     scores = [r.score for r in odd_docs.select(toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()]
     assert all(0 <= score <= 1 for score in scores)
     assert toxicity.train_toxicity(no_docs, labels).bias == 0
+
+
+def test_distinct_buckets_match_plain_search():
+    def plain(text):
+        found, padded = set(), [ord(c) for c in text.lower()] + [0] * 4
+        for start in range(len(text.lower())):
+            code = padded[start] * 0x9E3779B1 % 2**32
+            for n in range(2, 6):
+                code = (code * 0x85EBCA6B + padded[start + n - 1]) % 2**32
+                if n in toxicity.LENGTHS:
+                    found.add((code ^ code >> 15) * 0xC2B2AE35 % 2**32 >> 32 - toxicity.BUCKET_BITS)
+        return found
+
+    texts = ["abcabcabc ABC", "", "x", "é 日本 \U0001f600 end", "abcabcabc ABC", "a" * 500]
+    got = [x.tolist() for x in toxicity.distinct_buckets(texts)]
+    assert [set(x) for x in got] == [plain(text) for text in texts] and all(len(set(x)) == len(x) for x in got)
+
+
+def test_no_bucket_is_left_out():
+    toxic_with, other_with = np.array([0, 1, 50, 0, 3]), np.array([0, 0, 0, 200, 27])
+    ratios = toxicity.log_ratios(toxic_with, other_with, 100, 900)
+    assert ratios[0] == 0 and 0 < ratios[1] < ratios[2] and ratios[3] < 0 and abs(ratios[4]) < 1e-9
