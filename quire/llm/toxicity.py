@@ -80,20 +80,27 @@ def log_ratios(toxic_with: np.ndarray, other_with: np.ndarray, toxic: int, other
     return np.where(pooled > 0, ratios, 0) * np.minimum(1, np.abs(toxic_with / toxic - other_with / other) / errors / SURE) ** 3
 
 
-def fit_grams(buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 50) -> GramModel:
-    """A model of texts' labels; ``counts`` says how many of the ``buckets`` belong to each text."""
+def fit_grams(texts: list[np.ndarray], labels: np.ndarray, steps: int = 50) -> GramModel:
+    """A model of the labels of texts, each given by its distinct buckets."""
     size = 1 << BUCKET_BITS
     toxic, other = int(labels.sum()), int((1 - labels).sum())
     if not toxic or not other:
         return GramModel(np.zeros(size), 0.0)
-    in_toxic = np.bincount(buckets[np.repeat(labels, counts) == 1], minlength=size)
-    ratios = log_ratios(in_toxic, np.bincount(buckets, minlength=size) - in_toxic, toxic, other)
-    text, prior = np.repeat(np.arange(len(counts)), counts), np.log(toxic / other)
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        """For each bucket the sum of the values of the texts that have it."""
+        sums = np.zeros(size)
+        for buckets, value in zip(texts, values, strict=True):
+            sums[buckets] += value
+        return sums
+
+    ratios = log_ratios(summed(labels), summed(1 - labels), toxic, other)
+    prior = np.log(toxic / other)
 
     def slope(weights):
-        sums = np.bincount(text, (weights[:-1] * ratios)[buckets], len(counts))
-        missed = sigmoid(prior + weights[-1] + sums) - labels
-        return np.append(np.bincount(buckets, np.repeat(missed, counts), size) * ratios, missed.sum()) / len(labels) + 1e-5 * weights
+        scaled = weights[:-1] * ratios
+        missed = sigmoid(prior + weights[-1] + np.array([scaled[buckets].sum() for buckets in texts])) - labels
+        return np.append(summed(missed) * ratios, missed.sum()) / len(labels) + 1e-5 * weights
 
     weights = descend(slope, size + 1, steps)
     return GramModel(weights[:-1] * ratios, float(prior + weights[-1]))
@@ -113,7 +120,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     sample = labelled_texts(docs, labels, "toxic", most).where(F.coalesce(F.length("text"), F.lit(0)) <= most_characters)
     rows = sample.mapInPandas(featurize, "buckets binary, label long").toPandas()
     rows = rows.sort_values(["label", "buckets"])  # the same order on every run
-    return fit_grams(np.frombuffer(b"".join(rows["buckets"]), np.int32), rows["buckets"].map(len).to_numpy("i8") // 4, rows["label"].to_numpy("i8"))
+    return fit_grams([np.frombuffer(x, np.int32) for x in rows["buckets"]], rows["label"].to_numpy("i8"))
 
 
 def toxicity_score(text: Column, model: GramModel) -> Column:
