@@ -17,6 +17,8 @@ from quire.plans.ads import current_ads, patched_keys
 from quire.plans.people import clean_directory, clean_people
 from quire.plans.points import drawable
 from quire.plans.towns import STATE, validated_towns
+from quire.session import run_folder
+from quire.sources.store import publish_and_read
 from quire.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371
@@ -85,27 +87,37 @@ def one_letter_variants(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.when(F.length(text) > 0, shorter).otherwise(F.array())))
 
 
+def names_one_letter_apart(names: DataFrame, others: DataFrame) -> DataFrame:
+    """Each name with every one of ``others`` that equals it or differs by one character: name, other, distance.
+
+    Both have a column name. Names meet by their shared variants, so none is compared with all others.
+    """
+    def variants(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.col("name").alias(column)).distinct().withColumn("_variant", F.explode(one_letter_variants(F.col(column))))
+
+    return (variants(names, "name").join(variants(others, "other"), "_variant")
+            .select("name", "other", F.levenshtein("name", "other", 1).alias("distance")).where("distance >= 0").distinct())
+
+
 def patch_suggestions_of(ads: DataFrame, people: DataFrame, patches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Person keys for ads without one, from names at most one letter apart in the same town.
 
-    Rows are counted per name and town first. Names then meet by their shared
-    variants, so no name is compared with all others of a town.
+    Rows are counted per name and town first, and the counts saved. Many rows in many towns share
+    a name, so names are compared once for all of them, before towns and person keys are looked at.
     """
     ads = patched_keys(ads.select("record_id", "name", "name_id", "city"), patches)
     single = F.col("name_id").isNull() | (F.size(split_items("name_id")) == 1)
-    rows = ads.where(single).select("name", "city", "name_id", F.col("name_id").isNull().alias("open")).unionByName(
-        people.where(F.col("name_id").isNotNull()).select("name", "city", "name_id", F.lit(False).alias("open")))
+    rows = ads.where(single).select("name", "city", "name_id").unionByName(
+        people.where(F.col("name_id").isNotNull()).select("name", "city", "name_id"))
     rows = with_place_key(rows.where(F.col("name").isNotNull() & F.col("city").isNotNull()), aliases)
-    counted = (rows.groupBy(match_key("name").alias("name"), "place_key", "name_id", "open")
-               .agg(F.count(F.lit(1)).alias("n")))
-    meeting = counted.withColumn("_variant", F.explode(one_letter_variants(F.col("name"))))
-    unkeyed = meeting.where("open").select("name", "place_key", "_variant", F.col("n").alias("n_open"))
-    known = meeting.where("NOT open").select(F.col("name").alias("_known"), "place_key", "_variant", "name_id", "n")
-    fitting = (unkeyed.join(known, ["place_key", "_variant"]).drop("_variant")
-               .where(F.levenshtein("name", "_known", 1) >= 0).distinct())
+    counted = publish_and_read(rows.groupBy(match_key("name").alias("name"), "place_key", "name_id").agg(F.count(F.lit(1)).alias("n")),
+                               run_folder(ads.sparkSession, "patch_suggestions"))
+    unkeyed = counted.where(F.col("name_id").isNull()).select("name", "place_key", F.col("n").alias("n_open"))
+    known = counted.where(F.col("name_id").isNotNull())
+    fitting = (unkeyed.join(names_one_letter_apart(unkeyed, known), "name")
+               .join(known.withColumnRenamed("name", "other"), ["place_key", "other"]))
     return fitting.groupBy("name", "place_key", "name_id").agg(
-        F.min(F.when(F.col("name") == F.col("_known"), 0).otherwise(1)).alias("distance"),
-        F.max("n_open").alias("n_open"), F.sum("n").alias("n_known"))
+        F.min("distance").alias("distance"), F.max("n_open").alias("n_open"), F.sum("n").alias("n_known"))
 
 
 def patch_suggestions(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quire.plans import curation, history, runs
 from quire.sources.store import read_published
 from tests.conftest import data_dir
+from tests.traffic import shuffled_rows
 
 
 def test_suggestions_allow_one_letter(spark):
@@ -21,6 +24,20 @@ def test_suggestions_allow_one_letter(spark):
     assert got == {("ann lee", "SALEM", "Lee 1", 0, 2, 2), ("ann lee", "SALEM", "Lea 2", 1, 2, 1), ("b", "NEW TOWN", "C 1", 1, 1, 1)}
 
 
+def test_suggestions_compare_a_name_once_for_all_towns(spark):
+    towns = spark.range(2000).select(F.format_string("Town %d", "id").alias("city"))
+    ads = towns.limit(20).select(F.lit(1).alias("record_id"), F.lit("Submit Penridge").alias("name"), F.lit(None).cast("string").alias("name_id"), "city")
+    people = towns.select(F.lit("Submit Penridg").alias("name"), F.concat(F.lit("P "), "city").alias("name_id"), "city")
+    patches = spark.createDataFrame([], "patch_id long, name string, name_id string, issued_at timestamp")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = curation.patch_suggestions_of(ads, people, patches, spark.createDataFrame([], "alias string, city string"))
+        assert found.count() == 20
+        assert 2000 < shuffled_rows(found) < 3 * 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def square(x, y):
     return [[{"x": float(x + i), "y": float(y + j)} for i, j in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]]
 
