@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import split_items
+from quire.session import checkpoint_root
+
+#: So many keys, about a hundred MB at most, are sent to every executor.
+FEW_KEYS = 3_000_000
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
@@ -23,6 +27,19 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` no other row has, and the rest.
+
+    Keys are counted first, so whole rows aren't shuffled to tell them apart. If more than
+    ``FEW_KEYS`` keys are repeated, all rows are in the second part.
+    """
+    checkpoint_root(df.sparkSession)
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key).checkpoint()
+    if repeated.count() > FEW_KEYS:
+        return df.where("false"), df
+    return df.join(F.broadcast(repeated), key, "left_anti"), df.join(F.broadcast(repeated), key, "left_semi")
+
+
 def explode_items(df: DataFrame, column: str, index_name: str = "item_index",
                   item_name: str | None = None, separator: str = "; ") -> DataFrame:
     """One row per item of a multi-valued cell, in order, with a zero-based index.
@@ -36,6 +53,12 @@ def explode_items(df: DataFrame, column: str, index_name: str = "item_index",
     return df.select(*others, F.posexplode(items).alias(index_name, item_name))
 
 
+def explode_distinct_items(df: DataFrame, column: str) -> DataFrame:
+    """One row per different item of a multi-valued cell, in place of ``column``; a null cell keeps its row."""
+    items = F.coalesce(split_items(column), F.array(F.lit(None).cast("string")))
+    return df.select(*[F.explode(F.array_distinct(items)).alias(c) if c == column else F.col(c) for c in df.columns])
+
+
 def dedupe_content(df: DataFrame, content: Sequence[str], key: str) -> DataFrame:
     """One row per distinct content: the content, the smallest key and the row count.
 

@@ -16,21 +16,24 @@ from quire import schemas
 from quire.functions.categories import canonical_title, marker_colour
 from quire.functions.text import clean_columns, trim_space
 from quire.operators.places import with_place_key
-from quire.operators.records import dedupe_content, explode_items, latest_per_key
+from quire.operators.records import dedupe_content, explode_items, latest_per_key, split_repeated
 from quire.session import run_folder
 from quire.sources.store import publish_and_read
 from quire.sources.tables import read_table
 
 
-def current_ads_of(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_ads_of(raw: DataFrame, columns: Sequence[str] | None = None, split: bool = False) -> DataFrame:
     """Current, cleaned ads from raw transcriptions, limited to ``columns``.
 
     Only the wanted columns (plus the key and time) enter the aggregate, so
-    the Parquet scan reads just those.
+    the Parquet scan reads just those. With ``split``, records that were transcribed
+    once don't enter it; that takes a pass over the keys, which pays for many columns.
     """
     wanted = list(columns) if columns is not None else raw.columns
     keep = list(dict.fromkeys(["record_id", *wanted, "transcribed_at"]))
-    latest = latest_per_key(raw.select(*keep), "record_id", "transcribed_at")
+    single, repeated = split_repeated(raw.select(*keep), "record_id") if split else (None, raw.select(*keep))
+    latest = latest_per_key(repeated, "record_id", "transcribed_at")
+    latest = latest if single is None else single.select(*keep).unionByName(latest)
     text = [c for c in latest.columns if c in schemas.text_columns(schemas.ADS)]
     return clean_columns(latest, text).select(*dict.fromkeys(["record_id", *wanted]))
 
@@ -44,7 +47,7 @@ def ads_load(spark: SparkSession, root: str, output: str | None = None) -> DataF
 
     Running it on its own output gives the same rows.
     """
-    clean = current_ads(spark, root, [f.name for f in schemas.ADS.fields])
+    clean = current_ads_of(read_table(spark, root, "ads"), [f.name for f in schemas.ADS.fields], split=True)
     return publish_and_read(clean, output or run_folder(spark, "ads_load"))
 
 

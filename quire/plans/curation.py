@@ -12,7 +12,7 @@ from quire.operators.borders import lambert_metres, with_containing_area
 from quire.operators.houses import between_known_houses
 from quire.operators.joins import geocode
 from quire.operators.places import resolve_alias, with_place_key
-from quire.operators.records import explode_items
+from quire.operators.records import explode_distinct_items, split_repeated
 from quire.plans.ads import current_ads, patched_keys
 from quire.plans.people import clean_directory, clean_people
 from quire.plans.points import drawable
@@ -30,8 +30,9 @@ def corrections_of(raw: DataFrame) -> DataFrame:
     """Every field that a later transcription of a record changed, from all transcriptions.
 
     Exact re-sends stand next to each other and differ in nothing, so they need no removal.
+    Records that were transcribed once have no changes and are left out first.
     """
-    clean = clean_columns(raw)
+    clean = clean_columns(split_repeated(raw, "record_id")[1])
     before = F.lag(F.struct(*schemas.AD_CONTENT)).over(Window.partitionBy("record_id").orderBy("transcribed_at"))
     changes = F.array(*(F.struct(F.lit(name).alias("field"), F.col("_before")[name].cast("string").alias("old_value"),
                                  F.col(name).cast("string").alias("new_value")) for name in schemas.AD_CONTENT))
@@ -48,7 +49,7 @@ def correction_log(spark: SparkSession, root: str) -> DataFrame:
 
 def dated_sources(ads: DataFrame, directory: DataFrame, listed: DataFrame) -> DataFrame:
     """Ads and directory listings with a year, for each person key that they name: source, row_key, name_id, year."""
-    items = explode_items(ads.select("record_id", "year", "name_id"), "name_id").drop("item_index").distinct()
+    items = explode_distinct_items(ads.select("record_id", "year", "name_id"), "name_id")
     listings = directory.select("listing_id", "year").join(listed.distinct(), "listing_id")
     return (items.select(F.lit("ad").alias("source"), F.col("record_id").alias("row_key"), "name_id", "year")
             .unionByName(listings.select(F.lit("directory").alias("source"), F.col("listing_id").alias("row_key"),

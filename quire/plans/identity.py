@@ -1,9 +1,8 @@
 """Identity clusters: person keys linked through shared exact names.
 
-Graph nodes are person keys and names; an ad naming exactly one key links
-that key to its advertiser name, and a genealogy person links its key to
-its name. Keys in one connected component are likely one person filed
-under several keys.
+An ad naming exactly one key links that key to its advertiser name, and a
+genealogy person links its key to its name. Keys in one connected component
+are likely one person filed under several keys.
 """
 
 from __future__ import annotations
@@ -13,22 +12,18 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import clean_columns, split_items
 from quire.operators.graph import connected_components
-from quire.operators.records import explode_items
+from quire.operators.records import explode_distinct_items
 from quire.plans.ads import current_ads
 from quire.plans.people import clean_directory, clean_people
 from quire.session import checkpoint_root
 from quire.sources.tables import read_table
 
-_KEY, _NAME = "k", "n"
 
-
-def identity_edges(ads: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct (key node, name node) edges; node ids carry a kind prefix."""
+def identity_pairs(ads: DataFrame, people: DataFrame) -> DataFrame:
+    """Distinct pairs of a person key and a name that it goes by."""
     single = ads.where(F.size(split_items("name_id")) == 1).select("name_id", "name")
     pairs = single.unionByName(people.select("name_id", "name"))
-    pairs = pairs.where(F.col("name_id").isNotNull() & F.col("name").isNotNull()).distinct()
-    return pairs.select(F.concat(F.lit(_KEY + ":"), "name_id").alias("src"),
-                        F.concat(F.lit(_NAME + ":"), "name").alias("dst"))
+    return pairs.where(F.col("name_id").isNotNull() & F.col("name").isNotNull()).distinct()
 
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -37,14 +32,22 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clusters_of(ads: DataFrame, people: DataFrame) -> DataFrame:
-    edges = identity_edges(ads, people)
-    keys = edges.select(F.col("src").alias("node")).distinct()
-    initial = keys.select("node", F.substring("node", 3, 1 << 30).alias("label"))
-    labels = connected_components(edges, initial, label_node=lambda label: F.concat(F.lit(_KEY + ":"), label))
-    key_labels = labels.where(F.col("node").startswith(_KEY + ":")).select(
-        F.substring("node", 3, 1 << 30).alias("name_id"), F.col("label").alias("cluster_id"))
-    sizes = key_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return key_labels.join(sizes, "cluster_id").select("name_id", "cluster_id", "cluster_size")
+    """The clusters from clean tables.
+
+    Most keys have one name and belong where that does. Only names that share a key are
+    linked, so the rounds that follow links see few rows.
+    """
+    checkpoint_root(ads.sparkSession)
+    pairs = identity_pairs(ads, people).checkpoint()
+    keys = pairs.groupBy("name_id").agg(F.min("name").alias("first"), F.max("name").alias("_last"))
+    several = keys.where(F.col("first") != F.col("_last")).select("name_id", "first")
+    links = (pairs.join(several, "name_id").where(F.col("name") != F.col("first"))
+             .select(F.col("first").alias("src"), F.col("name").alias("dst")).distinct().checkpoint())
+    own = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select("node", F.col("node").alias("label"))
+    groups = connected_components(links, own, label_node=lambda label: label)
+    placed = keys.join(groups, F.col("first") == F.col("node"), "left").select("name_id", F.coalesce("label", "first").alias("_group"))
+    clusters = placed.groupBy("_group").agg(F.min("name_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return placed.join(clusters, "_group").select("name_id", "cluster_id", "cluster_size")
 
 
 def person_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +69,7 @@ def person_sources_of(ads: DataFrame, people: DataFrame, directory: DataFrame, l
             "name_id", F.lit(source).alias("source"), F.col(key).alias("row_key"), "name", "city",
             year.cast("int").alias("year"))
 
-    items = explode_items(ads.select("record_id", "name", "name_id", "city", "year"), "name_id").drop("item_index").distinct()
+    items = explode_distinct_items(ads.select("record_id", "name", "name_id", "city", "year"), "name_id")
     found = (mentions(items, "ad", "record_id", F.col("year"))
              .unionByName(mentions(directory.join(listed.distinct(), "listing_id"), "directory", "listing_id", F.col("year")))
              .unionByName(mentions(people, "genealogy", "person_id", F.lit(None))))

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire.plans import curation, history, runs
 from quire.sources.store import read_published
 from tests.conftest import data_dir
@@ -38,6 +39,16 @@ def test_suggestions_compare_a_name_once_for_all_towns(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_records_transcribed_once_are_not_shuffled_for_corrections(spark):
+    ads = spark.range(3000).select(
+        F.when(F.col("id") < 2990, F.col("id")).otherwise(F.col("id") - 2990).alias("record_id"),
+        F.timestamp_seconds("id").alias("transcribed_at"),
+        *[(F.col("id").cast("int") if name == "year" else F.lit("same")).alias(name) for name in schemas.AD_CONTENT])
+    log = curation.corrections_of(ads)
+    assert sorted(tuple(row)[0:1] + tuple(row)[2:] for row in log.collect()) == [(i, "year", str(i), str(2990 + i)) for i in range(10)]
+    assert shuffled_rows(log) == 20
+
+
 def square(x, y):
     return [[{"x": float(x + i), "y": float(y + j)} for i, j in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]]
 
