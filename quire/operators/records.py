@@ -27,6 +27,11 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """Saved ``keys`` for a join, sent to every executor unless there are many, so that the rows they select stay in place."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` no other row has, and the rest.
 

@@ -36,7 +36,7 @@ def map_layers(spark: SparkSession, root: str, transcribed: DataFrame | None = N
     """The five layers, derived from ads that are cleaned once; transcribed: raw ads, all of the table unless given."""
     raw = read_table(spark, root, "ads") if transcribed is None else transcribed
     checkpoint_root(spark)
-    current = ads.current_ads_of(raw, LAYER_AD_COLUMNS).checkpoint(eager=True)
+    current = ads.current_ads_of(raw, LAYER_AD_COLUMNS, split=True).checkpoint(eager=True)
     aliases, gazetteer = read_table(spark, root, "town_aliases"), read_table(spark, root, "gazetteer")
     shapes = towns.simplified_towns(spark, root).select("TOWN", "geometry")
     titled = towns.towns_with_top_title(towns.title_counts_of(ads.titles_of(current), aliases), shapes)

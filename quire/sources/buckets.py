@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.operators.records import sent_if_few
 from quire.sources.store import POINTER, publish, read_text, replace_text, subfolders
 
 #: Rows that a bucket is meant for when a table is first saved.
@@ -65,7 +66,7 @@ def rows_with_keys(keys: DataFrame, table_dir: str) -> DataFrame:
     spark = keys.sparkSession
     table = saved_table(spark, table_dir)
     numbers = keys.select(_bucket(table).cast("string")).distinct().collect()
-    return _read(spark, table, [row[0] for row in numbers]).join(keys, table["key"], "left_semi")
+    return _read(spark, table, [row[0] for row in numbers]).join(sent_if_few(keys), table["key"], "left_semi")
 
 
 def change_rows(changed: DataFrame, gone: DataFrame, table_dir: str) -> int:
@@ -80,7 +81,7 @@ def change_rows(changed: DataFrame, gone: DataFrame, table_dir: str) -> int:
     numbers = [row[0] for row in keys.select(_bucket(table).cast("string")).distinct().collect()]
     if numbers:
         columns = T.StructType.fromJson(table["schema"]).names
-        rows = _read(spark, table, numbers).join(keys, table["key"], "left_anti").select(columns)
+        rows = _read(spark, table, numbers).join(sent_if_few(keys), table["key"], "left_anti").select(columns)
         written = _write(rows.unionByName(changed.select(columns)), table_dir, table)
         kept = {number: folder for number, folder in table["folders"].items() if number not in numbers}
         replace_text(spark, f"{table_dir}/{POINTER}", json.dumps(table | {"folders": kept | written}))

@@ -8,6 +8,7 @@ from quire.plans.exports import LAYERS, map_layers
 from quire.plans.refresh import layers_refresh
 from quire.sources.buckets import change_rows, read_buckets, rows_with_keys, save_buckets, saved_table
 from tests.conftest import data_dir
+from tests.traffic import shuffled_rows
 
 
 def rows(df):
@@ -47,6 +48,17 @@ def test_a_change_rewrites_its_buckets_only(spark, scratch):
     assert change_rows(changed.where("false"), changed.select("id").where("false"), scratch) == 0
 
 
+def test_saved_rows_are_found_without_a_shuffle(spark, scratch):
+    save_buckets(spark.range(1000), scratch, ["id"], bucket_rows=100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_with_keys(spark.range(990, 1010), scratch)
+        assert found.count() == 10
+        assert shuffled_rows(found) == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_table_can_be_empty(spark, scratch):
     save_buckets(spark.range(0), scratch, ["id"])
     assert read_buckets(spark, scratch).collect() == []
